@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import context, sensitivity, staging
+from ..operators import audit, context, segments, sensitivity, staging, temporal
 from ..sources import read_inputs, read_one
 from .tables import TableStore
 
@@ -114,3 +114,96 @@ def competitor_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def persona_price_recommendation(spark: SparkSession, source_dir: str) -> DataFrame:
     return context.persona_price_recommendation(_master(spark, source_dir))
+
+
+# Segments.
+
+
+def _segment_job(operator):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return operator(_master(spark, source_dir))
+
+    job.__name__ = operator.__name__
+    job.__qualname__ = operator.__name__
+    job.__doc__ = f"``{operator.__name__}`` over master built from the inputs in ``source_dir``."
+    return job
+
+
+state_persona_pricing = _segment_job(segments.state_persona_pricing)
+persona_occasion_pricing = _segment_job(segments.persona_occasion_pricing)
+persona_income_age_pricing = _segment_job(segments.persona_income_age_pricing)
+state_price_band_demand = _segment_job(segments.state_price_band_demand)
+city_tier_price_band_demand = _segment_job(segments.city_tier_price_band_demand)
+occasion_price_band_demand = _segment_job(segments.occasion_price_band_demand)
+category_demand_by_price_band = _segment_job(segments.category_demand_by_price_band)
+category_demand_thresholds = _segment_job(segments.category_demand_thresholds)
+channel_demand_by_price_band = _segment_job(segments.channel_demand_by_price_band)
+claim_demand_by_price_band = _segment_job(segments.claim_demand_by_price_band)
+occasion_persona_units = _segment_job(segments.occasion_persona_units)
+state_wtp_index = _segment_job(segments.state_wtp_index)
+state_tier_rollup = _segment_job(segments.state_tier_rollup)
+persona_claim_premium = _segment_job(segments.persona_claim_premium)
+persona_price_percentiles = _segment_job(segments.persona_price_percentiles)
+persona_band_units_wide = _segment_job(segments.persona_band_units_wide)
+persona_demand_curve = _segment_job(segments.persona_demand_curve)
+persona_tier_price_recommendation = _segment_job(segments.persona_tier_price_recommendation)
+
+
+def competitor_tier_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.competitor_tier_position(
+        _master(spark, source_dir), read_one(spark, source_dir, "competitor_pricing")
+    )
+
+
+def product_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.product_price_summary(_clean(spark, source_dir), read_one(spark, source_dir, "product_metadata"))
+
+
+# Time.
+
+monthly_demand_by_price_band = _segment_job(temporal.monthly_demand_by_price_band)
+weekly_persona_avg_price = _segment_job(temporal.weekly_persona_avg_price)
+monthly_state_revenue_rank = _segment_job(temporal.monthly_state_revenue_rank)
+hourly_persona_profile = _segment_job(temporal.hourly_persona_profile)
+rolling_band_share_28d = _segment_job(temporal.rolling_band_share_28d)
+buyer_cohort_prices = _segment_job(temporal.buyer_cohort_prices)
+repeat_buyer_rate = _segment_job(temporal.repeat_buyer_rate)
+
+
+def daily_channel_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.daily_channel_revenue(_clean(spark, source_dir))
+
+
+def product_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.product_daily_prices(_clean(spark, source_dir))
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.product_price_changes(temporal.product_daily_prices(_clean(spark, source_dir)))
+
+
+def price_sigma_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.price_sigma_outliers(read_one(spark, source_dir, "purchases"))
+
+
+# Audits.
+
+
+def lookup_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = read_inputs(spark, source_dir)
+    return audit.lookup_key_duplicates(i.purchases, i.consumer_insights, i.geography_occasion, i.product_metadata)
+
+
+def orphan_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = read_inputs(spark, source_dir)
+    flagged = audit.master_with_match_flags(
+        staging.clean_transactions(i.purchases),
+        i.consumer_insights,
+        staging.clean_geography(i.geography_occasion),
+        staging.clean_products(i.product_metadata),
+    )
+    return audit.orphan_line_audit(flagged)
+
+
+def raw_input_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.raw_input_profile(read_inputs(spark, source_dir).as_dict())

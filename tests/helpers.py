@@ -11,7 +11,7 @@ def norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return round(value, 6)
     if isinstance(value, Decimal):
         return value.normalize() if value == value.to_integral() else value.normalize()
     if isinstance(value, datetime.datetime):
