@@ -207,3 +207,69 @@ def orphan_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_input_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.raw_input_profile(read_inputs(spark, source_dir).as_dict())
+
+
+# The full refresh.
+
+
+def pricing_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .refresh import pricing_refresh_run as run
+
+    return run(spark, source_dir)
+
+
+# Streams, each run over all available input.
+
+
+def master_stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import lines
+
+    return lines.master_stream_refresh(spark, source_dir)
+
+
+def streaming_transaction_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import lines
+
+    return lines.streaming_transaction_rejects(spark, source_dir)
+
+
+def streaming_late_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import lines
+
+    return lines.streaming_late_line_audit(spark, source_dir)
+
+
+def streaming_demand_by_price_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    return reports.streaming_demand_by_price_band(spark, source_dir)
+
+
+def streaming_state_pricing_power(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    return reports.streaming_state_pricing_power(spark, source_dir)
+
+
+def streaming_persona_wtp(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    return reports.streaming_persona_wtp(spark, source_dir)
+
+
+def streaming_occasion_pricing(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    return reports.streaming_occasion_pricing(spark, source_dir)
+
+
+def streaming_competitor_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    return reports.streaming_competitor_benchmark(spark, source_dir)
+
+
+def streaming_daily_band_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    return reports.streaming_daily_band_units(spark, source_dir)

@@ -22,7 +22,7 @@ def new_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
 
 
-class _Fs:
+class Fs:
     """Small wrapper over the Hadoop file system of a path."""
 
     def __init__(self, spark: SparkSession):
@@ -49,6 +49,18 @@ class _Fs:
             if not fs.rename(tmp, dst):
                 raise OSError(f"could not move {tmp} to {dst}")
 
+    def is_dir(self, target: str) -> bool:
+        p = self._path(target)
+        fs = self._fs(p)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+    def delete_tree(self, target: str) -> None:
+        """Remove a folder this process created; a missing folder is not an error."""
+        p = self._path(target)
+        fs = self._fs(p)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def read_text(self, target: str) -> str | None:
         p = self._path(target)
         fs = self._fs(p)
@@ -69,7 +81,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/pricewise/tables").rstrip("/")
-        self._fs = _Fs(spark)
+        self._fs = Fs(spark)
 
     def location(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"
@@ -92,6 +104,10 @@ class TableStore:
     def current_version(self, name: str) -> str | None:
         return self._fs.read_text(f"{self.root}/{name}/{POINTER}")
 
+    def read_or_none(self, name: str) -> DataFrame | None:
+        version = self.current_version(name)
+        return None if version is None else self.spark.read.parquet(self.location(name, version))
+
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)
         if version is None:
@@ -105,7 +121,7 @@ class RunStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/pricewise/refresh").rstrip("/")
-        self._fs = _Fs(spark)
+        self._fs = Fs(spark)
 
     def run_location(self, run_id: str) -> str:
         return f"{self.root}/run={run_id}"
