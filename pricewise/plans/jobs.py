@@ -273,3 +273,84 @@ def streaming_daily_band_units(spark: SparkSession, source_dir: str) -> DataFram
     from ..streaming import reports
 
     return reports.streaming_daily_band_units(spark, source_dir)
+
+
+# Approximate and sampled reports.
+
+
+def _approx():
+    from ..operators import approx
+
+    return approx
+
+
+def approx_persona_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx().approx_persona_price_percentiles(_master(spark, source_dir))
+
+
+def approx_order_counts_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx().approx_order_counts_by_band(_master(spark, source_dir))
+
+
+def approx_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx().approx_buyers_by_state(_master(spark, source_dir))
+
+
+def approx_claim_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx().approx_claim_order_counts(_master(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx().approx_top_products(_clean(spark, source_dir))
+
+
+def sampled_persona_band_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx().sampled_persona_band_shares(_master(spark, source_dir))
+
+
+# Demand models and launch planning.
+
+
+def _models():
+    from ..operators import models
+
+    return models
+
+
+def persona_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().persona_price_elasticity(_master(spark, source_dir))
+
+
+def category_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().category_price_elasticity(_master(spark, source_dir))
+
+
+def claim_hedonic_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().claim_hedonic_price_model(spark, _master(spark, source_dir))
+
+
+def weekly_units_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().weekly_units_forecast(_master(spark, source_dir))
+
+
+def user_price_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models().user_price_segments(_master(spark, source_dir))
+
+
+def persona_from_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = read_inputs(spark, source_dir)
+    return _models().persona_from_behaviour(
+        staging.clean_transactions(i.purchases), i.consumer_insights, staging.master_from_inputs(i)
+    )
+
+
+def revenue_index_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import planning
+
+    return planning.revenue_index_curve(_master(spark, source_dir))
+
+
+def launch_price_ladder(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import planning
+
+    return planning.launch_price_ladder(_master(spark, source_dir), read_one(spark, source_dir, "competitor_pricing"))
