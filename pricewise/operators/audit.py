@@ -28,31 +28,41 @@ LOOKUP_KEYS: dict[str, str] = {
 def lookup_key_duplicates(
     purchases: DataFrame, consumers: DataFrame, geography: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Lookup keys present in two or more rows, with exact-repeat and referencing counts."""
+    """Lookup keys present in two or more rows, with exact-repeat and referencing counts.
+
+    Purchases are scanned once: each line is unpivoted to its three
+    (lookup, key) pairs and counted in one aggregation, then joined to the
+    repeated keys of all three lookups.
+    """
     tables = {"consumer_insights": consumers, "geography_occasion": geography, "product_metadata": products}
-    parts = []
+    dups = None
     for lookup, key in LOOKUP_KEYS.items():
         df = tables[lookup]
-        dups = (
+        part = (
             df.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.count("*").alias("row_count"), F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"))
             .where(F.col("row_count") >= 2)
+            .select(F.lit(lookup).alias("lookup"), F.col(key).alias("key_value"), "row_count", "distinct_rows")
         )
-        refs = purchases.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("referencing_lines"))
-        parts.append(
-            dups.join(refs, key, "left").select(
-                F.lit(lookup).alias("lookup"),
-                F.col(key).alias("key_value"),
-                "row_count",
-                "distinct_rows",
-                F.coalesce(F.col("referencing_lines"), F.lit(0)).cast("bigint").alias("referencing_lines"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        dups = part if dups is None else dups.unionByName(part)
+    pairs = F.array(
+        *[F.struct(F.lit(lookup).alias("lookup"), F.col(key).alias("key_value")) for lookup, key in LOOKUP_KEYS.items()]
+    )
+    refs = (
+        purchases.select(F.explode(pairs).alias("p"))
+        .select("p.*")
+        .where(F.col("key_value").isNotNull())
+        .groupBy("lookup", "key_value")
+        .agg(F.count("*").alias("referencing_lines"))
+    )
+    return dups.join(refs, ["lookup", "key_value"], "left").select(
+        "lookup",
+        "key_value",
+        "row_count",
+        "distinct_rows",
+        F.coalesce(F.col("referencing_lines"), F.lit(0)).cast("bigint").alias("referencing_lines"),
+    )
 
 
 def master_with_match_flags(

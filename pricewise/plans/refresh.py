@@ -10,6 +10,7 @@ before anything is written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -40,29 +41,41 @@ REPORTS: dict[str, Callable[[DataFrame, Inputs], DataFrame]] = {
 RESULT_SCHEMA = StructType([StructField("output", StringType()), StructField("rows", LongType())])
 
 
-def run_refresh(spark: SparkSession, inputs: Inputs, store: RunStore | None = None) -> DataFrame:
-    """Write the staged tables, master and all reports of one refresh; return rows per output."""
+def run_refresh(
+    spark: SparkSession, inputs: Inputs, store: RunStore | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Write the staged tables, master and all reports of one refresh; return rows per output.
+
+    Independent outputs (the three staged tables, then the reports over the
+    written master) are submitted as concurrent Spark jobs, so the small
+    final stages of one report overlap with the scans of the next.
+    """
     store = store or RunStore(spark)
     run_id = new_version()
-    written: list[tuple[str, DataFrame]] = []
     try:
-        clean_tx = store.write(run_id, "clean_transactions", staging.clean_transactions(inputs.purchases))
-        clean_geo = store.write(run_id, "clean_geography", staging.clean_geography(inputs.geography_occasion))
-        clean_prod = store.write(run_id, "clean_products", staging.clean_products(inputs.product_metadata))
-        master = store.write(
-            run_id,
-            "build_master",
-            staging.build_master(clean_tx, inputs.consumer_insights, clean_geo, clean_prod),
-        )
-        written += [
-            ("clean_transactions", clean_tx),
-            ("clean_geography", clean_geo),
-            ("clean_products", clean_prod),
-            ("build_master", master),
-        ]
-        for name, report in REPORTS.items():
-            written.append((name, store.write(run_id, name, report(master, inputs))))
-        counts = [(name, df.count()) for name, df in written]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            staged = {
+                "clean_transactions": staging.clean_transactions(inputs.purchases),
+                "clean_geography": staging.clean_geography(inputs.geography_occasion),
+                "clean_products": staging.clean_products(inputs.product_metadata),
+            }
+            futures = {name: pool.submit(store.write, run_id, name, df) for name, df in staged.items()}
+            written = {name: f.result() for name, f in futures.items()}
+            master = store.write(
+                run_id,
+                "build_master",
+                staging.build_master(
+                    written["clean_transactions"],
+                    inputs.consumer_insights,
+                    written["clean_geography"],
+                    written["clean_products"],
+                ),
+            )
+            written["build_master"] = master
+            futures = {name: pool.submit(store.write, run_id, name, report(master, inputs)) for name, report in REPORTS.items()}
+            written.update({name: f.result() for name, f in futures.items()})
+            counted = {name: pool.submit(df.count) for name, df in written.items()}
+            counts = [(name, counted[name].result()) for name in (*STAGED, *REPORTS)]
         store.commit(run_id)
     except BaseException:
         Fs(spark).delete_tree(store.run_location(run_id))

@@ -12,22 +12,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Runtime settings a pricing refresh relies on; applied only where the session leaves them unset.
-RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the settings in :data:`RECOMMENDED_CONF` that the session has not set itself."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``.
 

@@ -91,3 +91,16 @@ def test_cleaning_filters_reach_the_parquet_scan(spark, sf_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(price), IsNotNull(quantity), IsNotNull(user_id)" in text
     assert "timestamp" not in text.split("purchases.parquet")[1].split("\n")[2]
+
+
+def test_shuffle_joins_give_the_same_reports(spark, sf_dir):
+    """With broadcasts off, as for lookups too large to broadcast, results do not change."""
+    expected = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf_dir).collect())) for n in ("demand_by_price_band", "occasion_pricing")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, rows in expected.items():
+            df = getattr(jobs, name)(spark, sf_dir)
+            assert sorted(map(tuple, df.collect())) == rows
+            assert "SortMergeJoin" in _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
