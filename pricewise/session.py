@@ -12,6 +12,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``.
 
