@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from ..operators import staging
 from ..plans.tables import Fs
-from .reports import master_stream
+from .reports import master_stream, static_lookups
 from .sources import stream_input
 from .state import new_work_dir, run_available
 
@@ -34,9 +34,9 @@ def master_stream_refresh(
 ) -> DataFrame:
     """Append enriched lines to the master table as purchases stream in; return the table."""
     work_dir = work_dir or new_work_dir(spark, "master")
-    run_available(
-        _append(master_stream(spark, source_dir, max_files_per_trigger), f"{work_dir}/master", f"{work_dir}/checkpoints/master")
-    )
+    with static_lookups(spark, source_dir) as lookups:
+        enriched = master_stream(spark, source_dir, max_files_per_trigger, lookups)
+        run_available(_append(enriched, f"{work_dir}/master", f"{work_dir}/checkpoints/master"))
     return spark.read.parquet(f"{work_dir}/master")
 
 

@@ -11,8 +11,11 @@ tables; late lines count like any other because no watermark drops them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +30,61 @@ from .sources import stream_input
 from .state import RunningTotals, new_work_dir, run_available
 
 
-def master_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Lookups:
+    """The cleaned lookup tables a stream of lines is enriched with."""
+
+    shoppers: DataFrame
+    geography: DataFrame
+    products: DataFrame
+
+
+@contextmanager
+def static_lookups(spark: SparkSession, source_dir: str) -> Iterator[Lookups]:
+    """Lookups read once for a streaming run, held hash-partitioned by their join keys.
+
+    Every micro-batch joins against the same persisted partitions, so only
+    the batch's lines are shuffled; without this each batch would re-read,
+    re-clean and re-shuffle the shopper and geography tables. The catalogue
+    is small and is broadcast by size. Partitions lost with an executor are
+    recomputed from the source files.
+    """
+    shoppers = (
+        staging.usable_consumers(read_one(spark, source_dir, "consumer_insights"))
+        .where(F.col("user_id").isNotNull())
+        .repartition("user_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    geography = (
+        staging.clean_geography(read_one(spark, source_dir, "geography_occasion"))
+        .where(F.col("order_id").isNotNull())
+        .repartition("order_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    products = staging.clean_products(read_one(spark, source_dir, "product_metadata"))
+    try:
+        yield Lookups(shoppers, geography, products)
+    finally:
+        shoppers.unpersist()
+        geography.unpersist()
+
+
+def master_stream(
+    spark: SparkSession,
+    source_dir: str,
+    max_files_per_trigger: int | None = None,
+    lookups: Lookups | None = None,
+) -> DataFrame:
     """Master built from purchases read as a stream, joined to static lookups."""
     lines = stream_input(spark, source_dir, "purchases", max_files_per_trigger)
+    if lookups is None:
+        lookups = Lookups(
+            read_one(spark, source_dir, "consumer_insights"),
+            staging.clean_geography(read_one(spark, source_dir, "geography_occasion")),
+            staging.clean_products(read_one(spark, source_dir, "product_metadata")),
+        )
     return staging.build_master(
-        staging.clean_transactions(lines),
-        read_one(spark, source_dir, "consumer_insights"),
-        staging.clean_geography(read_one(spark, source_dir, "geography_occasion")),
-        staging.clean_products(read_one(spark, source_dir, "product_metadata")),
+        staging.clean_transactions(lines), lookups.shoppers, lookups.geography, lookups.products
     )
 
 
@@ -71,10 +121,11 @@ def _mean(total: str, count: str):
 def run_incremental_report(
     spark: SparkSession,
     report: str,
-    source: Callable[[], DataFrame],
+    source: Callable[[Lookups | None], DataFrame],
     totals: Sequence[RunningTotals],
     finalize: Callable[[dict[str, DataFrame]], DataFrame],
     work_dir: str | None = None,
+    source_dir: str | None = None,
 ) -> DataFrame:
     """Run every running-total query over all available input, keeping ``report`` current.
 
@@ -90,8 +141,13 @@ def run_incremental_report(
         if all(p is not None for p in parts.values()):
             store.publish(report, finalize(parts))
 
-    for t in totals:
-        run_available(t.start(source(), store, f"{work_dir}/checkpoints/{t.name}", refresh))
+    if source_dir is None:
+        for t in totals:
+            run_available(t.start(source(None), store, f"{work_dir}/checkpoints/{t.name}", refresh))
+    else:
+        with static_lookups(spark, source_dir) as lookups:
+            for t in totals:
+                run_available(t.start(source(lookups), store, f"{work_dir}/checkpoints/{t.name}", refresh))
     refresh()
     return store.read(report)
 
@@ -123,13 +179,14 @@ def streaming_demand_by_price_band(
     return run_incremental_report(
         spark,
         "demand_by_price_band",
-        lambda: with_band(master_stream(spark, source_dir, max_files_per_trigger)),
+        lambda lk: with_band(master_stream(spark, source_dir, max_files_per_trigger, lk)),
         [
             RunningTotals("band_totals", ["band_id"], _sums(["band_id"])),
             RunningTotals("band_orders", ["band_id"], _distinct_orders(["band_id"])),
         ],
         _finish_band_demand,
         work_dir,
+        source_dir,
     )
 
 
@@ -156,13 +213,14 @@ def streaming_state_pricing_power(
     return run_incremental_report(
         spark,
         "state_pricing_power",
-        lambda: master_stream(spark, source_dir, max_files_per_trigger).where(F.col("state").isNotNull()),
+        lambda lk: master_stream(spark, source_dir, max_files_per_trigger, lk).where(F.col("state").isNotNull()),
         [
             RunningTotals("state_totals", ["state"], _sums(["state"])),
             RunningTotals("state_orders", ["state"], _distinct_orders(["state"])),
         ],
         _finish_state_power,
         work_dir,
+        source_dir,
     )
 
 
@@ -204,10 +262,11 @@ def streaming_persona_wtp(
     return run_incremental_report(
         spark,
         "willingness_to_pay",
-        lambda: master_stream(spark, source_dir, max_files_per_trigger),
+        lambda lk: master_stream(spark, source_dir, max_files_per_trigger, lk),
         [RunningTotals("persona_totals", ["persona"], _wtp_sums((30, 50)))],
         _finish_wtp,
         work_dir,
+        source_dir,
     )
 
 
@@ -251,13 +310,14 @@ def streaming_occasion_pricing(
     return run_incremental_report(
         spark,
         "occasion_pricing",
-        lambda: master_stream(spark, source_dir, max_files_per_trigger).where(F.col("occasion").isNotNull()),
+        lambda lk: master_stream(spark, source_dir, max_files_per_trigger, lk).where(F.col("occasion").isNotNull()),
         [
             RunningTotals("occasion_persona_totals", ["occasion", "persona"], _sums(["occasion", "persona"])),
             RunningTotals("occasion_orders", ["occasion"], _distinct_orders(["occasion"])),
         ],
         _finish_occasion,
         work_dir,
+        source_dir,
     )
 
 
@@ -292,7 +352,7 @@ def streaming_competitor_benchmark(
     return run_incremental_report(
         spark,
         "competitor_benchmark",
-        lambda: staging.competitor_price_parse(
+        lambda lk: staging.competitor_price_parse(
             stream_input(spark, source_dir, "competitor_pricing", max_files_per_trigger)
         ),
         [RunningTotals("competitor_totals", ["competitor_product_id"], _competitor_sums)],
@@ -317,11 +377,12 @@ def streaming_daily_band_units(
     return run_incremental_report(
         spark,
         "daily_band_units",
-        lambda: with_band(master_stream(spark, source_dir, max_files_per_trigger))
+        lambda lk: with_band(master_stream(spark, source_dir, max_files_per_trigger, lk))
         .where(F.col("timestamp").isNotNull())
         .withColumn("day", day_of()),
         [RunningTotals("day_band_totals", ["day", "band_id"], _sums(["day", "band_id"]))],
         _finish_daily_bands,
         work_dir,
+        source_dir,
     )
 
