@@ -1,9 +1,12 @@
 """Versioned output tables that are replaced whole.
 
-Each publication writes a new version folder and then moves the table's
-``_CURRENT`` pointer to it with a single rename, so readers see either the
-old version or the new one, never a half-written table. A group of tables
-(one refresh) is committed by one pointer for the whole group.
+Each publication writes a new version folder and then commits it by
+renaming a marker file named after the version into the table's
+``_commits`` folder. The rename targets a new name, so it is atomic on
+HDFS, object-store committers and local disks alike, and readers take the
+newest committed version: they see the old table or the new one, never a
+half-written one. A group of tables (one refresh) is committed by one
+marker for the whole group. Versions sort by creation time.
 """
 
 from __future__ import annotations
@@ -15,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import shared_dir
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
 
 
 def new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class Fs:
@@ -35,19 +38,24 @@ class Fs:
     def _fs(self, p):
         return p.getFileSystem(self._conf)
 
-    def write_text_atomically(self, target: str, text: str) -> None:
-        tmp = self._path(f"{target}.{uuid.uuid4().hex}.tmp")
-        dst = self._path(target)
+    def create_marker(self, folder: str, name: str) -> None:
+        """Create ``folder/name`` by renaming a finished temporary file onto the new name."""
+        dst = self._path(f"{folder}/{name}")
+        tmp = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
         fs = self._fs(dst)
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+        fs.mkdirs(self._path(folder))
+        fs.create(tmp, False).close()
         if not fs.rename(tmp, dst):
-            fs.delete(dst, False)
-            if not fs.rename(tmp, dst):
-                raise OSError(f"could not move {tmp} to {dst}")
+            raise OSError(f"could not commit {dst}")
+
+    def newest_marker(self, folder: str) -> str | None:
+        p = self._path(folder)
+        fs = self._fs(p)
+        if not fs.exists(p):
+            return None
+        names = [str(st.getPath().getName()) for st in fs.listStatus(p)]
+        names = [n for n in names if not n.startswith(".")]
+        return max(names) if names else None
 
     def is_dir(self, target: str) -> bool:
         p = self._path(target)
@@ -61,19 +69,6 @@ class Fs:
         if fs.exists(p):
             fs.delete(p, True)
 
-    def read_text(self, target: str) -> str | None:
-        p = self._path(target)
-        fs = self._fs(p)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = reader.readLine()
-            return None if line is None else str(line)
-        finally:
-            stream.close()
-
 
 class TableStore:
     """Named Parquet tables under one root folder, each replaced whole on publish."""
@@ -92,7 +87,7 @@ class TableStore:
         return path
 
     def commit(self, name: str, version: str) -> None:
-        self._fs.write_text_atomically(f"{self.root}/{name}/{POINTER}", version)
+        self._fs.create_marker(f"{self.root}/{name}/{COMMITS}", version)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new whole content of table ``name`` and return it read back."""
@@ -102,7 +97,7 @@ class TableStore:
         return self.read(name)
 
     def current_version(self, name: str) -> str | None:
-        return self._fs.read_text(f"{self.root}/{name}/{POINTER}")
+        return self._fs.newest_marker(f"{self.root}/{name}/{COMMITS}")
 
     def read_or_none(self, name: str) -> DataFrame | None:
         version = self.current_version(name)
@@ -132,10 +127,10 @@ class RunStore:
         return self.spark.read.parquet(path)
 
     def commit(self, run_id: str) -> None:
-        self._fs.write_text_atomically(f"{self.root}/{POINTER}", run_id)
+        self._fs.create_marker(f"{self.root}/{COMMITS}", run_id)
 
     def current_run(self) -> str | None:
-        return self._fs.read_text(f"{self.root}/{POINTER}")
+        return self._fs.newest_marker(f"{self.root}/{COMMITS}")
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
         run_id = run_id or self.current_run()
