@@ -48,13 +48,17 @@ class Fs:
         if not fs.rename(tmp, dst):
             raise OSError(f"could not commit {dst}")
 
-    def newest_marker(self, folder: str) -> str | None:
+    def list_names(self, folder: str) -> list[str]:
+        """Names in a folder, leaving out hidden and temporary entries."""
         p = self._path(folder)
         fs = self._fs(p)
         if not fs.exists(p):
-            return None
+            return []
         names = [str(st.getPath().getName()) for st in fs.listStatus(p)]
-        names = [n for n in names if not n.startswith(".")]
+        return [n for n in names if not n.startswith(".")]
+
+    def newest_marker(self, folder: str) -> str | None:
+        names = self.list_names(folder)
         return max(names) if names else None
 
     def is_dir(self, target: str) -> bool:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from ..operators import staging
-from ..plans.tables import Fs
 from .reports import master_stream, static_lookups
 from .sources import stream_input
-from .state import new_work_dir, run_available
+from .state import BatchOutputs, new_work_dir, run_available
 
 
 def _append(df: DataFrame, path: str, checkpoint: str):
@@ -45,33 +44,24 @@ def streaming_transaction_rejects(
 ) -> DataFrame:
     """Split streamed lines into a quarantine of rejects and the cleaned lines; return the quarantine.
 
-    Both outputs come from one pass over each micro-batch: the reason is
-    computed once, and each line goes to exactly one of the two tables.
+    Two file-sink queries read the stream, one keeping the lines whose first
+    broken rule is set and one cleaning the rest; the rule is deterministic,
+    so each line lands in exactly one output, and each sink's commit log makes
+    its appends exactly-once across restarts.
     """
     work_dir = work_dir or new_work_dir(spark, "rejects")
-    lines = stream_input(spark, source_dir, "purchases", max_files_per_trigger)
     quarantine, cleaned = f"{work_dir}/quarantine", f"{work_dir}/clean_transactions"
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", staging.reject_reason()).persist()
-        try:
-            rejects = tagged.where(F.col("reason").isNotNull())
-            valid = staging.clean_transactions(tagged.where(F.col("reason").isNull()).drop("reason"))
-            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-            valid.write.mode("overwrite").parquet(f"{cleaned}/batch={batch_id}")
-        finally:
-            tagged.unpersist()
+    def lines():
+        return stream_input(spark, source_dir, "purchases", max_files_per_trigger).withColumn(
+            "reason", staging.reject_reason()
+        )
 
-    run_available(
-        lines.writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/split")
-        .foreachBatch(split)
-        .trigger(availableNow=True)
-        .start()
-    )
-    fs = Fs(spark)
-    if not fs.is_dir(quarantine):
-        return spark.createDataFrame([], lines.schema.add("reason", "string"))
-    return spark.read.parquet(quarantine).drop("batch")
+    rejects = lines().where(F.col("reason").isNotNull())
+    valid = staging.clean_transactions(lines().where(F.col("reason").isNull()).drop("reason"))
+    run_available(_append(rejects, quarantine, f"{work_dir}/checkpoints/quarantine"))
+    run_available(_append(valid, cleaned, f"{work_dir}/checkpoints/clean_transactions"))
+    return spark.read.parquet(quarantine)
 
 
 LATE_SCHEMA = StructType(
@@ -108,15 +98,14 @@ def streaming_late_line_audit(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    findings, frontiers = f"{work_dir}/late_lines", f"{work_dir}/frontier"
-    fs = Fs(spark)
+    outputs = BatchOutputs(spark, work_dir)
     limit = int(min_delay_hours * 3600)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        carried = None
-        if fs.is_dir(frontiers):
-            prior = spark.read.parquet(frontiers).where(F.col("batch") < batch_id)
-            carried = prior.agg(F.max("frontier").alias("f")).first()["f"]
+        if outputs.is_committed(batch_id):
+            return
+        prior = outputs.read("frontier", before=batch_id)
+        carried = None if prior is None else prior.agg(F.max("frontier").alias("f")).first()["f"]
         in_file = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
         rows = batch.withColumn("_file_prior", F.max("timestamp").over(in_file))
         files = batch.groupBy("_file", "_mtime").agg(F.max("timestamp").alias("_file_max"))
@@ -132,8 +121,7 @@ def streaming_late_line_audit(
                 F.col("timestamp").isNotNull()
                 & (F.col("timestamp") < F.col("frontier") - F.make_dt_interval(secs=F.lit(limit)))
             )
-        )
-        late.select(
+        ).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             "order_id",
             "user_id",
@@ -141,9 +129,11 @@ def streaming_late_line_audit(
             "timestamp",
             "frontier",
             F.col("delay_seconds").cast("bigint").alias("delay_seconds"),
-        ).write.mode("overwrite").parquet(f"{findings}/batch={batch_id}")
-        closing = batch.agg(F.max("timestamp").alias("m")).select(F.greatest(F.col("m"), carried_col).alias("frontier"))
-        closing.write.mode("overwrite").parquet(f"{frontiers}/batch={batch_id}")
+        )
+        closing = batch.agg(F.max("timestamp").alias("m")).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), F.greatest(F.col("m"), carried_col).alias("frontier")
+        )
+        outputs.commit(batch_id, {"late_lines": late, "frontier": closing})
 
     run_available(
         lines.writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/audit")
@@ -151,6 +141,7 @@ def streaming_late_line_audit(
         .trigger(availableNow=True)
         .start()
     )
-    if not fs.is_dir(findings):
+    found = outputs.read("late_lines")
+    if found is None:
         return spark.createDataFrame([], LATE_SCHEMA)
-    return spark.read.parquet(findings).drop("batch").select(*LATE_SCHEMA.fieldNames())
+    return found.select(*LATE_SCHEMA.fieldNames())

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.tables import TableStore
+from ..plans.tables import COMMITS, Fs, TableStore
 from ..session import shared_dir
 
 
@@ -76,3 +76,43 @@ class RunningTotals:
             .trigger(availableNow=True)
             .start()
         )
+
+
+class BatchOutputs:
+    """Outputs written once per micro-batch, each attempt to a new folder, committed by marker.
+
+    A batch replayed after a restart finds its marker and is skipped, so
+    nothing is written twice and nothing already written is removed. Readers
+    take only the attempts named by commit markers.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._fs = Fs(spark)
+
+    def _committed(self) -> dict[int, str]:
+        folder = f"{self.root}/{COMMITS}"
+        if not self._fs.is_dir(folder):
+            return {}
+        out = {}
+        for name in self._fs.list_names(folder):
+            batch, attempt = name.split("-", 1)
+            out[int(batch)] = attempt
+        return out
+
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id in self._committed()
+
+    def commit(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
+        attempt = uuid.uuid4().hex
+        for name, df in frames.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/attempt={attempt}")
+        self._fs.create_marker(f"{self.root}/{COMMITS}", f"{batch_id:020d}-{attempt}")
+
+    def read(self, name: str, before: int | None = None) -> DataFrame | None:
+        attempts = [a for b, a in sorted(self._committed().items()) if before is None or b < before]
+        paths = [f"{self.root}/{name}/attempt={a}" for a in attempts]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("attempt")
