@@ -104,3 +104,11 @@ def test_shuffle_joins_give_the_same_reports(spark, sf_dir):
             assert "SortMergeJoin" in _plan(df)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_command_line_lists_every_job():
+    from pricewise.__main__ import report_names
+
+    names = report_names()
+    assert "demand_by_price_band" in names and "pricing_refresh_run" in names
+    assert len(names) == len(set(names))
