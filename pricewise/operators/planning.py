@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import band_id
-
 from .context import competitor_stats
 from .models import persona_price_elasticity
 from .sensitivity import DROP_FLAG, demand_thresholds

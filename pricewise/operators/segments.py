@@ -28,8 +28,7 @@ from ..functions import (
 )
 from .common import dense_rank_desc, share_within, totals, with_band
 from .context import competitor_stats
-from .sensitivity import thresholds_within, wtp_by
-from .sensitivity import BANDED_CTE_SQL, LONG_LABEL_SQL
+from .sensitivity import BANDED_CTE_SQL, LONG_LABEL_SQL, thresholds_within, wtp_by
 from .staging import (
     CLEAN_PRODUCTS_SQL,
     CLEAN_TRANSACTIONS_SQL,

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, context, segments, sensitivity, staging, temporal
+from ..operators import approx, audit, context, models, planning, segments, sensitivity, staging, temporal
 from ..sources import read_inputs, read_one
+from ..streaming import lines, reports
+from . import refresh
 from .tables import TableStore
 
 
@@ -213,144 +215,108 @@ def raw_input_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pricing_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    from .refresh import pricing_refresh_run as run
-
-    return run(spark, source_dir)
+    return refresh.pricing_refresh_run(spark, source_dir)
 
 
 # Streams, each run over all available input.
 
 
 def master_stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import lines
-
     return lines.master_stream_refresh(spark, source_dir)
 
 
 def streaming_transaction_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import lines
-
     return lines.streaming_transaction_rejects(spark, source_dir)
 
 
 def streaming_late_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import lines
-
     return lines.streaming_late_line_audit(spark, source_dir)
 
 
 def streaming_demand_by_price_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     return reports.streaming_demand_by_price_band(spark, source_dir)
 
 
 def streaming_state_pricing_power(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     return reports.streaming_state_pricing_power(spark, source_dir)
 
 
 def streaming_persona_wtp(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     return reports.streaming_persona_wtp(spark, source_dir)
 
 
 def streaming_occasion_pricing(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     return reports.streaming_occasion_pricing(spark, source_dir)
 
 
 def streaming_competitor_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     return reports.streaming_competitor_benchmark(spark, source_dir)
 
 
 def streaming_daily_band_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     return reports.streaming_daily_band_units(spark, source_dir)
 
 
 # Approximate and sampled reports.
 
 
-def _approx():
-    from ..operators import approx
-
-    return approx
-
-
 def approx_persona_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _approx().approx_persona_price_percentiles(_master(spark, source_dir))
+    return approx.approx_persona_price_percentiles(_master(spark, source_dir))
 
 
 def approx_order_counts_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _approx().approx_order_counts_by_band(_master(spark, source_dir))
+    return approx.approx_order_counts_by_band(_master(spark, source_dir))
 
 
 def approx_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _approx().approx_buyers_by_state(_master(spark, source_dir))
+    return approx.approx_buyers_by_state(_master(spark, source_dir))
 
 
 def approx_claim_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _approx().approx_claim_order_counts(_master(spark, source_dir))
+    return approx.approx_claim_order_counts(_master(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _approx().approx_top_products(_clean(spark, source_dir))
+    return approx.approx_top_products(_clean(spark, source_dir))
 
 
 def sampled_persona_band_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _approx().sampled_persona_band_shares(_master(spark, source_dir))
+    return approx.sampled_persona_band_shares(_master(spark, source_dir))
 
 
 # Demand models and launch planning.
 
 
-def _models():
-    from ..operators import models
-
-    return models
-
-
 def persona_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models().persona_price_elasticity(_master(spark, source_dir))
+    return models.persona_price_elasticity(_master(spark, source_dir))
 
 
 def category_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models().category_price_elasticity(_master(spark, source_dir))
+    return models.category_price_elasticity(_master(spark, source_dir))
 
 
 def claim_hedonic_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models().claim_hedonic_price_model(spark, _master(spark, source_dir))
+    return models.claim_hedonic_price_model(spark, _master(spark, source_dir))
 
 
 def weekly_units_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models().weekly_units_forecast(_master(spark, source_dir))
+    return models.weekly_units_forecast(_master(spark, source_dir))
 
 
 def user_price_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models().user_price_segments(_master(spark, source_dir))
+    return models.user_price_segments(_master(spark, source_dir))
 
 
 def persona_from_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     i = read_inputs(spark, source_dir)
-    return _models().persona_from_behaviour(
+    return models.persona_from_behaviour(
         staging.clean_transactions(i.purchases), i.consumer_insights, staging.master_from_inputs(i)
     )
 
 
 def revenue_index_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..operators import planning
-
     return planning.revenue_index_curve(_master(spark, source_dir))
 
 
 def launch_price_ladder(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..operators import planning
-
     return planning.launch_price_ladder(_master(spark, source_dir), read_one(spark, source_dir, "competitor_pricing"))
