@@ -101,7 +101,8 @@ def test_shuffle_joins_give_the_same_reports(spark, sf_dir):
         for name, rows in expected.items():
             df = getattr(jobs, name)(spark, sf_dir)
             assert sorted(map(tuple, df.collect())) == rows
-            assert "SortMergeJoin" in _plan(df)
+            plan = _plan(df)
+            assert "SortMergeJoin" in plan, plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
