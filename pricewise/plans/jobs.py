@@ -307,6 +307,15 @@ def user_price_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.user_price_segments(_master(spark, source_dir))
 
 
+def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    master = _master(spark, source_dir)
+    return models.segment_profile(models.user_price_segments(master), master)
+
+
+def persona_classifier_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.persona_classifier_accuracy(_master(spark, source_dir))
+
+
 def persona_from_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     i = read_inputs(spark, source_dir)
     return models.persona_from_behaviour(
