@@ -83,15 +83,19 @@ def streaming_late_line_audit(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     min_delay_hours: float = 1.0,
+    block_rows: int = 1 << 16,
 ) -> DataFrame:
     """Lines whose timestamp lags the stream's event-time frontier by more than ``min_delay_hours``.
 
     The frontier of a line is the latest timestamp among all lines that
     arrived before it: earlier micro-batches, earlier files of its batch and
-    earlier rows of its file. Within a file the running maximum is a window
-    over the file's rows in order, so its size is bounded by the file. Each
-    batch's findings and its closing frontier are written under the batch id,
-    so a replayed batch rewrites the same rows.
+    earlier rows of its file. Each file is cut into blocks of ``block_rows``
+    consecutive rows. A window over each block's rows gives the running
+    maximum inside the block, and a window over the per-block maxima (one
+    row per block, in file and row order) gives the maximum of everything
+    before the block, so no task holds more than one block of lines however
+    large a file is. Each batch's findings and its closing frontier are
+    written under the batch id, so a replayed batch rewrites the same rows.
     """
     work_dir = work_dir or new_work_dir(spark, "late_lines")
     lines = stream_input(spark, source_dir, "purchases", max_files_per_trigger).select(
@@ -106,15 +110,16 @@ def streaming_late_line_audit(
             return
         prior = outputs.read("frontier", before=batch_id)
         carried = None if prior is None else prior.agg(F.max("frontier").alias("f")).first()["f"]
-        in_file = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-        rows = batch.withColumn("_file_prior", F.max("timestamp").over(in_file))
-        files = batch.groupBy("_file", "_mtime").agg(F.max("timestamp").alias("_file_max"))
-        earlier = Window.orderBy("_mtime", "_file").rowsBetween(Window.unboundedPreceding, -1)
-        files = files.withColumn("_files_prior", F.max("_file_max").over(earlier))
+        blocked = batch.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
+        in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        rows = blocked.withColumn("_block_prior", F.max("timestamp").over(in_block))
+        blocks = blocked.groupBy("_file", "_mtime", "_block").agg(F.max("timestamp").alias("_block_max"))
+        earlier = Window.orderBy("_mtime", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.withColumn("_blocks_prior", F.max("_block_max").over(earlier))
         carried_col = F.lit(carried).cast("timestamp_ntz")
-        frontier = F.greatest(F.col("_file_prior"), F.col("_files_prior"), carried_col)
+        frontier = F.greatest(F.col("_block_prior"), F.col("_blocks_prior"), carried_col)
         late = (
-            rows.join(files.select("_file", "_files_prior"), "_file")
+            rows.join(blocks.select("_file", "_block", "_blocks_prior"), ["_file", "_block"])
             .withColumn("frontier", frontier)
             .withColumn("delay_seconds", F.unix_timestamp(F.col("frontier")) - F.unix_timestamp(F.col("timestamp")))
             .where(

@@ -87,12 +87,19 @@ def test_daily_band_units_equals_batch_aggregate(spark, odd_dir):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
 
 
-def test_late_line_audit_against_running_maximum(spark, odd_dir):
-    """Brute force: walk the lines in arrival order keeping the latest timestamp seen."""
+@pytest.mark.parametrize("block_rows", [1 << 16, 7])
+def test_late_line_audit_against_running_maximum(spark, odd_dir, block_rows):
+    """Brute force: walk the lines in arrival order keeping the latest timestamp seen.
+
+    Small blocks split every file into many, so the maximum carried across
+    blocks of one file is checked as well as the one inside a block.
+    """
     folder, slices = stream_fixture(odd_dir, "purchases", parts=3)
     for i, part in enumerate(slices):
         _write_part(part, f"{folder}/purchases.parquet", i)
-    found = lines.streaming_late_line_audit(spark, folder, max_files_per_trigger=2, min_delay_hours=1.0)
+    found = lines.streaming_late_line_audit(
+        spark, folder, max_files_per_trigger=2, min_delay_hours=1.0, block_rows=block_rows
+    )
     expected, frontier = [], None
     for part in slices:
         for row in part.select(["order_id", "timestamp"]).to_pylist():
