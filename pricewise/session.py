@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,18 @@ def shared_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(folder)
         return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster before running pricing jobs")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder and read back from there.
+
+    Used where a result is read several times (estimators make one pass per
+    stage and per iteration): later passes start from the written rows, and a
+    lost executor is recovered from storage instead of by recomputing the
+    joins and aggregates behind them.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
