@@ -7,6 +7,7 @@ checkpoint neither loses nor repeats a line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
@@ -108,37 +109,44 @@ def streaming_late_line_audit(
     def audit(batch: DataFrame, batch_id: int) -> None:
         if outputs.is_committed(batch_id):
             return
-        prior = outputs.read("frontier", before=batch_id)
-        carried = None if prior is None else prior.agg(F.max("frontier").alias("f")).first()["f"]
-        blocked = batch.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
-        in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-        rows = blocked.withColumn("_block_prior", F.max("timestamp").over(in_block))
-        blocks = blocked.groupBy("_file", "_mtime", "_block").agg(F.max("timestamp").alias("_block_max"))
-        earlier = Window.orderBy("_mtime", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-        blocks = blocks.withColumn("_blocks_prior", F.max("_block_max").over(earlier))
-        carried_col = F.lit(carried).cast("timestamp_ntz")
-        frontier = F.greatest(F.col("_block_prior"), F.col("_blocks_prior"), carried_col)
-        late = (
-            rows.join(blocks.select("_file", "_block", "_blocks_prior"), ["_file", "_block"])
-            .withColumn("frontier", frontier)
-            .withColumn("delay_seconds", F.unix_timestamp(F.col("frontier")) - F.unix_timestamp(F.col("timestamp")))
-            .where(
-                F.col("timestamp").isNotNull()
-                & (F.col("timestamp") < F.col("frontier") - F.make_dt_interval(secs=F.lit(limit)))
+        # Read three times below (in-block maxima, block maxima, closing frontier): scan the files once.
+        batch = batch.select(
+            "order_id", "user_id", "product_id", "timestamp", "_file", "_mtime", "_row"
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            prior = outputs.read("frontier", before=batch_id)
+            carried = None if prior is None else prior.agg(F.max("frontier").alias("f")).first()["f"]
+            blocked = batch.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
+            in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+            rows = blocked.withColumn("_block_prior", F.max("timestamp").over(in_block))
+            blocks = blocked.groupBy("_file", "_mtime", "_block").agg(F.max("timestamp").alias("_block_max"))
+            earlier = Window.orderBy("_mtime", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+            blocks = blocks.withColumn("_blocks_prior", F.max("_block_max").over(earlier))
+            carried_col = F.lit(carried).cast("timestamp_ntz")
+            frontier = F.greatest(F.col("_block_prior"), F.col("_blocks_prior"), carried_col)
+            late = (
+                rows.join(blocks.select("_file", "_block", "_blocks_prior"), ["_file", "_block"])
+                .withColumn("frontier", frontier)
+                .withColumn("delay_seconds", F.unix_timestamp(F.col("frontier")) - F.unix_timestamp(F.col("timestamp")))
+                .where(
+                    F.col("timestamp").isNotNull()
+                    & (F.col("timestamp") < F.col("frontier") - F.make_dt_interval(secs=F.lit(limit)))
+                )
+            ).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                "order_id",
+                "user_id",
+                "product_id",
+                "timestamp",
+                "frontier",
+                F.col("delay_seconds").cast("bigint").alias("delay_seconds"),
             )
-        ).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "order_id",
-            "user_id",
-            "product_id",
-            "timestamp",
-            "frontier",
-            F.col("delay_seconds").cast("bigint").alias("delay_seconds"),
-        )
-        closing = batch.agg(F.max("timestamp").alias("m")).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), F.greatest(F.col("m"), carried_col).alias("frontier")
-        )
-        outputs.commit(batch_id, {"late_lines": late, "frontier": closing})
+            closing = batch.agg(F.max("timestamp").alias("m")).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), F.greatest(F.col("m"), carried_col).alias("frontier")
+            )
+            outputs.commit(batch_id, {"late_lines": late, "frontier": closing})
+        finally:
+            batch.unpersist()
 
     run_available(
         lines.writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/audit")
