@@ -1,7 +1,8 @@
 """Toxicity scores from weak supervision.
 
 Many simple voters look at a text: words and word beginnings that labelled toxic
-texts use far more than others, a lexicon of insults, and patterns of shouting.
+texts use, or use repeatedly, far more than others, a lexicon of insults, and
+patterns of shouting.
 A generative label model estimates how often each voter fires on toxic and on
 other texts, and how far voters repeat each other, and gives every training text
 a probability. A linear classifier over the votes is trained on those
@@ -27,6 +28,7 @@ from .words import Words, text_blocks
 MAX_LABELLED = 20_000
 MAX_TERMS = 300
 PREFIXES = range(3, 7)
+USES = (1, 2, 3)
 EDGES = "\"'.,;:!?()[]{}<>*#%&$|-_"
 
 # General insults, one voter each.
@@ -47,15 +49,23 @@ def _terms(distinct: pa.Array) -> Iterator[pa.Array]:
     yield ended
 
 
-def votes(texts: pa.Array, terms: list[str]) -> np.ndarray:
-    """One row per text and one column per term and pattern: whether that voter fires."""
+def votes(texts: pa.Array, terms: list[tuple[str, int]]) -> np.ndarray:
+    """One row per text and one column per voter: whether it fires.
+
+    A term's voter fires if the text uses the term at least so many times; one
+    voter per pattern follows.
+    """
     words = Words(texts)
-    fired = np.zeros((len(texts), len(terms) + len(PATTERNS)), bool)
-    known = pa.array(terms, pa.string())
+    known = sorted({term for term, _ in terms})
+    uses = np.zeros(len(texts) * len(known), np.int64)
     for column in _terms(words.distinct):
-        found = pc.fill_null(pc.index_in(column, known), -1).to_numpy(zero_copy_only=False)[words.code]
+        found = pc.fill_null(pc.index_in(column, pa.array(known, pa.string())), -1).to_numpy(zero_copy_only=False)[words.code]
         at = np.flatnonzero(found >= 0)
-        fired[words.text[at], found[at]] = True
+        uses += np.bincount(words.text[at] * len(known) + found[at], minlength=len(uses))
+    fired = np.zeros((len(texts), len(terms) + len(PATTERNS)), bool)
+    if terms:
+        place = {term: k for k, term in enumerate(known)}
+        fired[:, : len(terms)] = uses.reshape(len(texts), -1)[:, [place[term] for term, _ in terms]] >= [least for _, least in terms]
     for k, pattern in enumerate(PATTERNS):
         fired[:, len(terms) + k] = pc.match_substring_regex(pc.fill_null(texts, ""), pattern).to_numpy(zero_copy_only=False)
     return fired
@@ -65,7 +75,7 @@ def votes(texts: pa.Array, terms: list[str]) -> np.ndarray:
 class ToxicityModel:
     """Voters' terms and the weights of the linear classifier over all votes."""
 
-    terms: list[str]
+    terms: list[tuple[str, int]]
     weights: np.ndarray
     bias: float
 
@@ -73,27 +83,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(votes(texts, self.terms) @ self.weights + self.bias, -30, 30)))
 
 
-def _telling_terms(sample: DataFrame, toxic: int, other: int) -> list[str]:
-    """The terms that set toxic texts apart most, counted over the labelled sample."""
+def _telling_terms(sample: DataFrame, toxic: int, other: int) -> list[tuple[str, int]]:
+    """The terms and numbers of uses that set toxic texts apart most, counted over the labelled sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             words = Words(block.column("text"))
+            if not len(words.distinct):
+                continue
             label = block.column("toxic").to_numpy(zero_copy_only=False)
             for column in _terms(words.distinct):
                 encoded = column.dictionary_encode()
                 size = len(encoded.dictionary)
                 codes = encoded.indices.to_numpy(zero_copy_only=False)[words.code]
-                pairs = np.unique(words.text.astype(np.int64) * size + codes) if size else np.empty(0, np.int64)
-                bad = label[pairs // max(size, 1)] == 1
-                n = [np.bincount(pairs[mask] % max(size, 1), minlength=size) for mask in (bad, ~bad)]
-                yield pa.RecordBatch.from_arrays([encoded.dictionary, pa.array(n[0]), pa.array(n[1])], ["term", "toxic", "other"])
-
-    counts = sample.mapInArrow(run, "term string, toxic bigint, other bigint").groupBy("term").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
+                pairs, uses = np.unique(words.text.astype(np.int64) * size + codes, return_counts=True)
+                bad = label[pairs // size] == 1
+                for least in USES:
+                    n = [np.bincount(pairs[mask & (uses >= least)] % size, minlength=size) for mask in (bad, ~bad)]
+                    seen = np.flatnonzero(n[0] + n[1])
+                    yield pa.RecordBatch.from_arrays(
+                        [encoded.dictionary.take(pa.array(seen)), pa.array(np.full(len(seen), least, np.int32)), pa.array(n[0][seen]), pa.array(n[1][seen])],
+                        ["term", "uses", "toxic", "other"],
+                    )
+
+    counts = sample.mapInArrow(run, "term string, uses int, toxic bigint, other bigint").groupBy("term", "uses").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
     share = (F.col("t") + 0.5) / (toxic + 1)
     odds = F.log(share / ((F.col("o") + 0.5) / (other + 1)))
-    best = counts.filter("t >= 3 and length(term) >= 3").select("term", odds.alias("odds"), (odds * share).alias("gain")).filter("odds > 3")
-    return sorted({r.term for r in best.orderBy(F.desc("gain"), "term").limit(MAX_TERMS).collect()} | {f"{w} " for w in LEXICON})
+    best = counts.filter("t >= 3 and length(term) >= 3").select("term", "uses", odds.alias("odds"), (odds * share).alias("gain")).filter("odds > 3")
+    chosen = best.orderBy(F.desc("gain"), "term", "uses").limit(MAX_TERMS).collect()
+    return sorted({(r.term, r.uses) for r in chosen} | {(f"{word} ", 1) for word in LEXICON})
 
 
 def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
