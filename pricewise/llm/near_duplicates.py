@@ -221,8 +221,8 @@ def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Data
     slot = F.pmod(F.xxhash64("node", "bucket"), F.lit(HUBS))
     hubs = left.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "component")).alias("hub"))
     hubs = hubs.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"), F.count("*").alias("n")).filter(F.col("n") == HUBS)
-    stars = join_spread(left, hubs, "bucket", "node").select("node", "component", F.explode("hubs").alias("hub"))
-    stars = stars.filter("component <> hub.component").select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    apart_from = F.filter("hubs", lambda hub: hub["component"] != F.col("component"))
+    stars = join_spread(left, hubs, "bucket", "node").select(F.col("node").alias("a"), F.explode(apart_from["node"]).alias("b")).distinct()
     links = stored(links.unionByName(confirmed(_alike(stars, minima, percent))))
     found = connected_components(links)
     left = apart(left.select("bucket", "node"), found)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, near_duplicates, toxicity
+from . import decontamination, language_model, mixing, near_duplicates, neighbours, pages, token_counts, toxicity
+from . import personal_data as personal_data_
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,3 +37,41 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _table(spark, source_dir, "labels").filter(~_in_fold(3, 1))
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scored.select("doc_id", _in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order in which documents are read for training, small sources lifted by the square root of their size."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "source")
+    return mixing.mix(docs, mixing.tempered_weights(docs))
+
+
+def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document; ``vocabulary`` is a SentencePiece model file, by default the one in ``TOKENIZER_DIR``."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, source_dir, "documents"), token_counts.read_vocabulary(path))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page."""
+    table = _table(spark, source_dir, "pages")
+    return pages.extract_text(table, pages.fit_pages(table))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document, from a language model that never sees the held-out seventh."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model, vocabulary = language_model.fit_language_model(docs.filter(~_in_fold(7, 2)))
+    scored = language_model.score_texts(docs, model, vocabulary, {"held_out": _in_fold(7, 2)})
+    return scored.withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns match, and all spans found."""
+    docs = _table(spark, source_dir, "documents")
+    found = personal_data_.find_personal_data(docs, personal_data_.fit_personal_data(docs))
+    return found.withColumn("base", F.sha2("base", 256)).withColumnRenamed("base", "base_sha256")
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, by inner product."""
+    return neighbours.nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

@@ -47,10 +47,12 @@ class Words:
 
     ``text``: index of the text each word stands in, in reading order;
     ``code``: index of each word in ``distinct``. A null text has no words.
+    A-Z are lower-cased unless ``lower`` is false.
     """
 
-    def __init__(self, texts: pa.Array):
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    def __init__(self, texts: pa.Array, lower: bool = True):
+        texts = pc.fill_null(texts, "")
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
         encoded = parts.flatten().dictionary_encode()
         code = encoded.indices.to_numpy(zero_copy_only=False)
         text = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
