@@ -57,7 +57,7 @@ def _counted(docs: DataFrame, of_pairs: bool) -> DataFrame:
     """``key``, ``n``: how often each word, or pair, occurs; start marks count as words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", 8 << 20):
             text, hashes = tokens(block.column(0))
             keys = pairs(text, hashes)[1] if of_pairs else np.concatenate((hashes, np.full(block.num_rows, _START)))
             keys, n = np.unique(keys, return_counts=True)
