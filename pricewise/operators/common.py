@@ -15,6 +15,17 @@ def with_band(master: DataFrame, edges: Sequence | None = None) -> DataFrame:
     return master.withColumn("band_id", band_id("price") if edges is None else band_id("price", edges))
 
 
+def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join ``per_key``, which has one row per ``key``, to ``lines``.
+
+    Each key's lines go to ``salts`` tasks by a hash of ``spread_by`` and ``per_key``
+    is repeated for each, so a key with a large share of all lines is split.
+    """
+    salted = lines.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def quantity_mean() -> Column:
     """Exact mean quantity per row, 2 decimals."""
     return mean_of(F.col("quantity").cast("decimal(10,0)"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import band_id
+from ..session import cut_lineage
 from .context import competitor_stats
 from .models import persona_price_elasticity
 from .sensitivity import DROP_FLAG, demand_thresholds
@@ -35,7 +36,7 @@ def _curve(master: DataFrame, low: float, high: float, step: float) -> DataFrame
     return grid.withColumn("_units", _predicted_units(F.col("candidate_price")))
 
 
-def revenue_index_curve(master: DataFrame, low: float = 5.0, high: float = 80.0, step: float = 1.0) -> DataFrame:
+def revenue_index_curve(master: DataFrame, low: float = 5.0, high: float = 200.0, step: float = 1.0) -> DataFrame:
     """Predicted units, revenue and revenue index (100 = today's mean price) per candidate price."""
     reference = master.select(F.avg(F.col("price").cast("double"))).scalar()
     fits = persona_price_elasticity(master).where(F.col("elasticity").isNotNull())
@@ -54,32 +55,52 @@ def revenue_index_curve(master: DataFrame, low: float = 5.0, high: float = 80.0,
 
 
 def launch_price_ladder(
-    master: DataFrame, competitors: DataFrame, step: float = 0.5, edges: Sequence = (20, 35)
+    master: DataFrame, competitors: DataFrame, steps: int = 400, edges: Sequence = (20, 35)
 ) -> DataFrame:
-    """One launch price per competitor tier: the revenue-maximising candidate within the tier's price range.
+    """One launch price per competitor tier, chosen within the tier's range of mean prices.
 
-    Each rung reports the tier's range of competitor mean prices, the chosen
-    price, its predicted units and revenue, its revenue index against today's
-    mean price, and whether the price falls in a band where demand drops
-    sharply against the band below.
+    Candidates are the ends of the range and up to ``steps`` whole-cent prices
+    between them. Prices in a band where demand drops sharply against the band
+    below are chosen only if the range has no others; among the rest, the highest
+    predicted revenue wins. Each rung reports the range, the price, its predicted
+    units and revenue, its revenue index against today's mean price, and whether
+    it lies in such a band.
     """
-    curve = revenue_index_curve(master, 1.0, 200.0, step)
-    # At most one row per tier (three), so broadcasting the ranges is bounded.
-    tiers = competitor_stats(competitor_price_parse(competitors), edges).groupBy("competitor_tier").agg(
+    mean = F.avg(F.col("price").cast("double"))
+    today = cut_lineage(master.groupBy("persona").agg(mean.alias("_mean"), F.count("*").alias("_n")))
+    reference = today.agg(F.sum(F.col("_mean") * F.col("_n")) / F.sum("_n")).first()[0]
+    # One curve per persona and at most one tier per edge: both fit in a row.
+    fitted = persona_price_elasticity(master).where(F.col("elasticity").isNotNull())
+    curves = [(r["intercept"], r["elasticity"]) for r in fitted.collect()]
+    flagged = demand_thresholds(master).where(F.col("threshold_flag") == F.lit(DROP_FLAG)).select("band_id").collect()
+    cliff_bands = [r["band_id"] for r in flagged]
+
+    def units_at(price):
+        return sum((F.exp(F.lit(a)) * F.pow(price, F.lit(-e)) for a, e in curves), F.lit(0.0))
+
+    tiers = competitor_stats(competitor_price_parse(competitors), edges).where("_mean > 0").groupBy("competitor_tier").agg(
         F.min("_mean").cast("double").alias("range_low"), F.max("_mean").cast("double").alias("range_high")
     )
-    cliffs = demand_thresholds(master).where(F.col("threshold_flag") == F.lit(DROP_FLAG)).select("band_id")
-    in_range = curve.join(
-        F.broadcast(tiers),
-        (curve["candidate_price"] >= tiers["range_low"]) & (curve["candidate_price"] <= tiers["range_high"]),
+    low, high = (F.greatest(F.lit(1), F.round(F.col(c) * 100)).cast("bigint") for c in ("range_low", "range_high"))
+    step = F.greatest(F.lit(1), F.ceil((high - low) / steps)).cast("bigint")
+    cents = F.explode(F.array_union(F.sequence(low, high, step), F.array(high)))
+    priced = tiers.withColumn("_cents", cents).withColumn("candidate_price", F.col("_cents") / 100)
+    units = units_at(F.col("candidate_price"))
+    priced = priced.withColumn("_cliff", band_id(F.col("candidate_price").cast("decimal(10,2)")).isin(cliff_bands)).withColumns(
+        {
+            "predicted_units": units,
+            "predicted_revenue": units * F.col("candidate_price"),
+            "revenue_index": F.try_divide(F.lit(100.0) * units * F.col("candidate_price"), units_at(F.lit(reference)) * F.lit(reference)),
+        }
     )
-    best = in_range.groupBy("competitor_tier", "range_low", "range_high").agg(
+    best = priced.groupBy("competitor_tier", "range_low", "range_high").agg(
         F.max_by(
-            F.struct("candidate_price", "predicted_units", "predicted_revenue", "revenue_index"),
-            F.col("predicted_revenue"),
+            F.struct("candidate_price", "predicted_units", "predicted_revenue", "revenue_index", "_cliff"),
+            F.struct(~F.col("_cliff"), F.col("predicted_revenue"), -F.col("candidate_price")),
         ).alias("b")
     )
-    ladder = best.select(
+    return best.select(
+        F.dense_rank().over(Window.orderBy("range_low")).alias("rung"),
         "competitor_tier",
         F.round("range_low", 2).alias("range_low"),
         F.round("range_high", 2).alias("range_high"),
@@ -87,16 +108,5 @@ def launch_price_ladder(
         F.col("b.predicted_units").alias("predicted_units"),
         F.col("b.predicted_revenue").alias("predicted_revenue"),
         F.col("b.revenue_index").alias("revenue_index"),
-    ).withColumn("band_id", band_id(F.col("launch_price").cast("decimal(10,2)")))
-    flagged = ladder.join(cliffs.withColumn("_cliff", F.lit(True)), "band_id", "left")
-    return flagged.select(
-        F.dense_rank().over(Window.orderBy("range_low")).alias("rung"),
-        "competitor_tier",
-        "range_low",
-        "range_high",
-        "launch_price",
-        "predicted_units",
-        "predicted_revenue",
-        "revenue_index",
-        F.coalesce(F.col("_cliff"), F.lit(False)).alias("in_threshold_band"),
+        F.col("b._cliff").alias("in_threshold_band"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import BAND_EDGES, mean_of, orders_count, per_unit, ratio_pct, rounded, snap, units_sum
-from .common import dense_rank_desc, share_within, with_band
+from .common import dense_rank_desc, join_per_key, share_within, with_band
 from .sensitivity import BANDED_CTE_SQL
 from .staging import CLEAN_TRANSACTIONS_SQL, MASTER_CTE_SQL
 
@@ -148,13 +148,18 @@ def rolling_band_share_28d(master: DataFrame) -> DataFrame:
 
 def buyer_cohort_prices(master: DataFrame) -> DataFrame:
     """Mean price by first-purchase month cohort and months since the first purchase."""
-    dated = _dated(master)
-    first = dated.groupBy("user_id").agg(F.trunc(F.to_date(F.min("timestamp")), "month").alias("cohort"))
-    rows = dated.join(first, "user_id").withColumn(
-        "months_since", F.months_between(month_of(), F.col("cohort")).cast("int")
+    months = _dated(master).groupBy("user_id", month_of().alias("_month")).agg(
+        F.sum("quantity").alias("_units"), F.sum("price").alias("_price_sum"), F.count("*").alias("_lines")
+    )
+    # At most one row per buyer and month, so the window is small for any buyer.
+    cohort = F.min("_month").over(Window.partitionBy("user_id"))
+    rows = months.withColumn("cohort", cohort).withColumn(
+        "months_since", F.months_between("_month", "cohort").cast("int")
     )
     return rows.groupBy("cohort", "months_since").agg(
-        F.count_distinct("user_id").alias("buyers"), units_sum().alias("units"), mean_of("price").alias("avg_price")
+        F.count("*").alias("buyers"),
+        F.sum("_units").cast("bigint").alias("units"),
+        rounded(F.try_divide(F.sum("_price_sum"), F.sum("_lines")), 2).alias("avg_price"),
     )
 
 
@@ -188,8 +193,7 @@ def price_sigma_outliers(purchases: DataFrame, sigmas: float = 3.0) -> DataFrame
     """Raw lines priced more than ``sigmas`` population deviations from their product's mean.
 
     Per-product statistics are one aggregate row per product, joined back to
-    the lines, so a product holding a large share of lines is still spread
-    over many tasks.
+    the lines with each product's lines split over several tasks.
     """
     rows = purchases.where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & (F.col("price") > F.lit(0))
@@ -198,7 +202,7 @@ def price_sigma_outliers(purchases: DataFrame, sigmas: float = 3.0) -> DataFrame
         F.avg("price").cast("double").alias("product_mean"),
         F.stddev_pop(F.col("price").cast("double")).alias("product_std"),
     )
-    joined = rows.select("order_id", "product_id", "price").join(stats, "product_id")
+    joined = join_per_key(rows.select("order_id", "product_id", "price"), stats, "product_id", ["order_id", "price"])
     dev = F.col("price").cast("double") - F.col("product_mean")
     return joined.where((F.col("product_std") > 0) & (F.abs(dev) > F.lit(sigmas) * F.col("product_std"))).select(
         "order_id", "product_id", "price", "product_mean", "product_std", (dev / F.col("product_std")).alias("z_score")

@@ -96,9 +96,9 @@ class TableStore:
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new whole content of table ``name`` and return it read back."""
         version = new_version()
-        self.write_version(name, df, version)
+        path = self.write_version(name, df, version)
         self.commit(name, version)
-        return self.read(name)
+        return self.spark.read.parquet(path)
 
     def current_version(self, name: str) -> str | None:
         return self._fs.newest_marker(f"{self.root}/{name}/{COMMITS}")

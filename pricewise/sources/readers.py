@@ -52,7 +52,9 @@ def read_input(spark: SparkSession, name: str, location: str, fmt: str = "parque
     if fmt == "parquet":
         df = spark.read.parquet(location)
     elif fmt == "csv":
-        df = spark.read.option("header", "true").schema(SCHEMAS[name]).csv(location)
+        text = spark.read.option("header", "true").csv(location)
+        types = {f.name: f.dataType for f in SCHEMAS[name].fields if f.name in text.columns}
+        df = text.withColumns({column: text[column].try_cast(kind) for column, kind in types.items()})
     elif fmt == "table":
         df = spark.table(location)
     else:

@@ -10,6 +10,9 @@ from ..plans.tables import Fs
 from ..sources import SCHEMAS, conform
 
 
+MAX_FILES_PER_TRIGGER = 200  # bounds a micro-batch when a backlog is read
+
+
 def stream_input(
     spark: SparkSession,
     source_dir: str,
@@ -23,8 +26,7 @@ def stream_input(
     """
     location = f"{source_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     if Fs(spark).is_dir(location):
         df = reader.parquet(location)
     else:

@@ -27,6 +27,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 def merge_by_key(store: TableStore, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the rows of ``name`` whose keys appear in ``updates``; keys match NULL-safely."""
+    updates = updates.persist()  # read twice: for its keys and for its rows
     current = store.read_or_none(name)
     if current is None:
         merged = updates
@@ -37,7 +38,10 @@ def merge_by_key(store: TableStore, name: str, updates: DataFrame, keys: Sequenc
             cond = c if cond is None else cond & c
         kept = current.join(updates.select(*keys), cond, "left_anti")
         merged = kept.unionByName(updates)
-    return store.publish(name, merged)
+    try:
+        return store.publish(name, merged)
+    finally:
+        updates.unpersist()
 
 
 def run_available(query: StreamingQuery) -> None:
