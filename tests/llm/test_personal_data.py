@@ -38,7 +38,7 @@ ROWS = [
     (2, "Call +1 (555) 010-9999 or, at night, 555/010/9999. Not 20240101 though."),
     (3, "Nothing here but 4111.1111.1111.1111 and 123456789012."),
     (4, None), (5, ""), (6, "éé x@y.org é"), (None, "1.2.3.4"), (6, "éé x@y.org é"),
-]
+]
 
 
 def test_repeats_in_other_spellings_are_found_and_masked(spark, sf_docs):
