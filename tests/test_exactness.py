@@ -17,7 +17,7 @@ from pricewise.sources.readers import MissingColumnsError, read_input
 PRICES = {
     "1.00499999999999": Decimal("1.00"), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), " 7 ": Decimal("7.00"),
     "3\n": None, "n/a": None, "": None, "1,000": None, ".5": None, "0": Decimal("0.00"), "99999999.99": Decimal("99999999.99"),
-}
+}
 
 
 def test_price_texts_are_rounded_once(spark):
