@@ -5,10 +5,10 @@ so copies cost nothing further. Universal hash minima of each set are cut into
 bands; nodes that share a band are candidates. There are enough bands for a pair
 at the threshold to share none with a chance below one in a million.
 
-Inside a group that shares a band, nodes are compared with a few hubs instead of
-with each other. That connects nearly all copies of one text. Only where a group
-still holds several components are the minima of its nodes compared block by
-block, and only pairs that agree go on, so a large group of copies never becomes
+Each node is first compared with one other, the smallest that it shares a band
+with. That connects most copies of one text. Groups that share a band but still hold
+several components are compared block by block inside the tasks, which return
+only the links that join components, so a large group of copies never becomes
 all of its pairs. Links are confirmed on the full sets.
 """
 
@@ -32,8 +32,8 @@ ROWS = 6
 MISS = 1e-6
 DEVIATIONS = 5
 PAIRS_PER_TASK = 1000
-HUBS = 8
 BLOCK = 512
+VOLUME = 2_000_000
 
 
 def bands_for(percent: int, rows: int = ROWS, miss: float = MISS) -> int:
@@ -172,69 +172,72 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
 
 def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of one bucket but different components whose minima agree often enough.
+    """Links between nodes of one bucket but different components, enough of them to join all that belong together.
 
-    The nodes of a bucket are dealt into blocks of about ``BLOCK`` and a task
-    compares two blocks, so it never holds a whole large bucket.
+    The nodes of a bucket are dealt into blocks of about ``BLOCK`` nodes and
+    ``VOLUME`` shingles, and a task compares two blocks, so it never holds a whole
+    large bucket. A pair is compared only in the first band that it shares, on its
+    full sets if its minima agree often enough, and not at all once other links of
+    the task have joined its components.
     """
     least = _least_equal(percent)
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, parts = (table.column(c).to_numpy() for c in ("node", "component"))
-        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(nodes), -1)
-        found = [np.empty((0, 2), np.int64)]
+        nodes, parts, own, band = (table.column(c).to_numpy().copy() for c in ("node", "component", "own", "band"))
+        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(nodes), -1, ROWS)
+        shingles = table.column("shingles").combine_chunks()
+        flat, ends = shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())
+        sets = np.split(flat, ends[:-1])
+        one_block = table.column("low")[0] == table.column("high")[0]
+        links = []
         for i in range(len(nodes) - 1):
-            alike = ((minima[i + 1 :] == minima[i]).sum(axis=1) >= least) & (parts[i + 1 :] != parts[i])
-            others = nodes[i + 1 :][alike]
-            found.append(np.column_stack((np.full(len(others), nodes[i]), others)))
-        pairs = np.sort(np.concatenate(found), axis=1)
-        return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
-
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+            others = np.flatnonzero((parts[i + 1 :] != parts[i]) & (one_block | (own[i + 1 :] != own[i]))) + i + 1
+            equal = minima[others] == minima[i]
+            first = equal.all(axis=2).argmax(axis=1) == band[i]
+            for j in others[first & (equal.sum(axis=(1, 2)) >= least)]:
+                if parts[j] != parts[i]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        links.append((nodes[i], nodes[j]))
+                        parts[parts == parts[j]] = parts[i]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
+
+    load = F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / VOLUME)
+    sizes = members.groupBy("bucket").agg(F.ceil(load).cast("int").alias("blocks"))
     dealt = join_spread(members, sizes, "bucket", "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    dealt = dealt.select("bucket", *ends, "node", "component", "minima")
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
+    dealt = dealt.select("bucket", "band", *ends, "own", "node", "component", "minima", "shingles")
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """``node``, ``component`` of every node that has a link."""
-    members = signed.select("node", F.explode("bands").alias("bucket")).distinct()
+    nodes = stored(signed.filter("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("minima").alias("minima")))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = stored(join_spread(members, shared, "bucket", "node").filter("node <> hub"))
-    minima = stored(signed.join(members.select("node").unionByName(members.select(F.col("hub").alias("node"))), "node", "left_semi").groupBy("node").agg(F.first("minima").alias("minima")))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _confirm(pairs, docs, words, percent)
+    members = stored(join_spread(members, shared, "bucket", "node"))
+    minima = stored(nodes.select("node", "minima").join(members, "node", "left_semi"))
 
-    def apart(rows: DataFrame, found: DataFrame) -> DataFrame:
-        """The members of buckets that still hold several components, with their component."""
-        rows = rows.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        ends = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        return stored(join_spread(rows, ends.select("bucket"), "bucket", "node"))
-
-    stars = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(confirmed(_alike(stars, minima, percent)))
-    found = connected_components(links)
-    left = apart(members.filter("n > 2"), found)
-    slot = F.pmod(F.xxhash64("node", "bucket"), F.lit(HUBS))
-    hubs = left.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "component")).alias("hub"))
-    hubs = hubs.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"), F.count("*").alias("n")).filter(F.col("n") == HUBS)
-    apart_from = F.filter("hubs", lambda hub: hub["component"] != F.col("component"))
-    stars = join_spread(left, hubs, "bucket", "node").select(F.col("node").alias("a"), F.explode(apart_from["node"]).alias("b")).distinct()
-    links = stored(links.unionByName(confirmed(_alike(stars, minima, percent))))
+    stars = members.filter("node <> hub").groupBy("node").agg(F.min("hub").alias("b")).withColumnRenamed("node", "a")
+    links = stored(_confirm(_alike(stars, minima, percent), docs, words, percent))
     found = connected_components(links)
-    left = apart(left.select("bucket", "node"), found)
-    links = links.unionByName(confirmed(_compare_blocks(left.join(minima, "node"), percent)))
-    return connected_components(links)
+    rows = join_spread(members, found, "node", "bucket", "left", size=2 * links.count())
+    rows = rows.select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
+    apart = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    left = stored(join_spread(rows, apart.select("bucket"), "bucket", "node"))
+    open_nodes = left.select("node").distinct()
+    sets = _sets_of(docs, words, open_nodes, open_nodes.count())
+    left = stored(left.join(minima, "node").join(sets, "node"))
+    return connected_components(links.unionByName(_compare_blocks(left, percent)))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node``, ``component`` (null for texts without words) of every row."""
     signed = stored(sign(docs, words, percent))
     found = _links(docs, signed, words, percent)
-    rows = signed.select("doc_id", "n_shingles", "node").join(found, "node", "left")
+    rows = join_spread(signed.select("doc_id", "n_shingles", "node"), found, "node", "doc_id", "left")
     return rows.withColumn("component", F.coalesce("component", "node"))
 
 
