@@ -19,15 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from . import bloom
 from .components import connected_components, join_spread
 from .store import stored
 from .words import Words, combine, shingle_sets, text_blocks, unused_name
 
+WORD = r"[^\x20\x09-\x0D]"
 ROWS = 6
 MISS = 1e-6
 DEVIATIONS = 5
@@ -57,8 +57,13 @@ def _with_gaps(values: np.ndarray, present: np.ndarray) -> pa.Array:
     return pa.array(full, mask=~present)
 
 
+def row_key() -> Column:
+    """A hash of a row's id and text, by which later passes find the row again without reading its words."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+
+
 def sign(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``node``, ``n_shingles``, ``bands``, ``minima`` of each row; ``node`` is null for a text without words."""
+    """``doc_id``, ``row``, ``node``, ``n_shingles``, ``bands``, ``minima`` of each row; ``node`` is null for a text without words."""
     n_bands = bands_for(percent)
     rng = np.random.default_rng(20)
     factors = rng.integers(0, 1 << 63, n_bands * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,6 +92,7 @@ def sign(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
+                    block.column("row"),
                     _with_gaps(nodes, present),
                     pa.array(sizes, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets * n_bands), pa.array(bands.reshape(-1).view(np.int64))),
@@ -94,34 +100,30 @@ def sign(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         pa.binary(), block.num_rows, [None, pa.py_buffer(offsets * len(factors)), pa.py_buffer(np.ascontiguousarray(low))]
                     ),
                 ],
-                ["doc_id", "node", "n_shingles", "bands", "minima"],
+                ["doc_id", "row", "node", "n_shingles", "bands", "minima"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, node bigint, n_shingles bigint, bands array<bigint>, minima binary"
+    return docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row"), "text").mapInArrow(
+        run, "doc_id bigint, row bigint, node bigint, n_shingles bigint, bands array<bigint>, minima binary"
     )
 
 
-def _sets_of(docs: DataFrame, words: int, nodes: DataFrame, expected: int) -> DataFrame:
-    """``node``, ``shingles`` of the wanted nodes, and of a few others that a filter lets through."""
-    wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(nodes, expected))
+def _sets_of(docs: DataFrame, words: int, rows: DataFrame) -> DataFrame:
+    """``node``, ``shingles`` of the texts whose keys are in ``rows``, and of a few others that a filter lets through."""
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(rows, rows.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            texts, shingles = shingle_sets(Words(block.column(0)), words)
+        chosen = (batch.filter(pa.array(wanted.value.contains(batch.column("row").to_numpy()))) for batch in batches)
+        for block in text_blocks(chosen, "text"):
+            texts, shingles = shingle_sets(Words(block.column("text")), words)
             sizes, _, nodes = set_hashes(texts, shingles, block.num_rows)
-            keep = np.zeros(len(nodes), bool)
-            keep[np.unique(nodes, return_index=True)[1]] = True
-            keep &= wanted.value.contains(nodes)
-            chosen = np.zeros(block.num_rows, bool)
-            chosen[np.flatnonzero(sizes > 0)[keep]] = True
-            offsets = np.concatenate(([0], np.cumsum(sizes[chosen]))).astype(np.int32)
+            offsets = np.concatenate(([0], np.cumsum(sizes[sizes > 0]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[keep].view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles[chosen[texts]].view(np.int64)))],
+                [pa.array(nodes.view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))],
                 ["node", "shingles"],
             )
 
-    return docs.select("text").mapInArrow(run, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
+    return docs.select(row_key().alias("row"), "text").mapInArrow(run, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
 
 
 def _least_equal(percent: int) -> float:
@@ -147,12 +149,12 @@ def _alike(pairs: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(run, "a bigint, b bigint")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets have ``percent`` similarity or more."""
+def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets have ``percent`` similarity or more; ``nodes`` names a ``row`` of each ``node``."""
     pairs = stored(pairs)
     sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).cast("int").alias("copies"))
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _sets_of(docs, words, nodes, nodes.count())
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _sets_of(docs, words, stored(nodes.join(paired, "node", "left_semi").select("row")))
     hubs = (
         sets.join(sizes, sets.node == sizes.b)
         .select("b", F.col("shingles").alias("right"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
@@ -214,31 +216,31 @@ def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """``node``, ``component`` of every node that has a link."""
-    nodes = stored(signed.filter("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("minima").alias("minima")))
+    one = [F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("minima").alias("minima")]
+    nodes = stored(signed.filter("node is not null").groupBy("node").agg(*one))
     members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = stored(join_spread(members, shared, "bucket", "node"))
-    minima = stored(nodes.select("node", "minima").join(members, "node", "left_semi"))
+    minima = stored(nodes.select("node", "row", "minima").join(members, "node", "left_semi"))
 
     stars = members.filter("node <> hub").groupBy("node").agg(F.min("hub").alias("b")).withColumnRenamed("node", "a")
-    links = stored(_confirm(_alike(stars, minima, percent), docs, words, percent))
+    links = stored(_confirm(_alike(stars, minima, percent), minima, docs, words, percent))
     found = connected_components(links)
     rows = join_spread(members, found, "node", "bucket", "left", size=2 * links.count())
     rows = rows.select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
     apart = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     left = stored(join_spread(rows, apart.select("bucket"), "bucket", "node"))
-    open_nodes = left.select("node").distinct()
-    sets = _sets_of(docs, words, open_nodes, open_nodes.count())
-    left = stored(left.join(minima, "node").join(sets, "node"))
+    sets = _sets_of(docs, words, stored(minima.join(left, "node", "left_semi").select("row")))
+    left = stored(left.join(minima.drop("row"), "node").join(sets, "node"))
     return connected_components(links.unionByName(_compare_blocks(left, percent)))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node``, ``component`` (null for texts without words) of every row."""
+    """``doc_id``, ``row``, ``n_shingles``, ``component`` (null for texts without words) of every row."""
     signed = stored(sign(docs, words, percent))
     found = _links(docs, signed, words, percent)
-    rows = join_spread(signed.select("doc_id", "n_shingles", "node"), found, "node", "doc_id", "left")
-    return rows.withColumn("component", F.coalesce("component", "node"))
+    rows = join_spread(signed.select("doc_id", "row", "n_shingles", "node"), found, "node", "row", "left")
+    return rows.withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -268,18 +270,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Rows without words all stay.
     """
     rows = _grouped(docs, words, percent).filter("component is not null")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
-    names = docs.columns
-    node, best, best_id = (unused_name(docs, name) for name in ("node", "best", "best_id"))
-    winners = rows.groupBy("component").agg(F.min(order).alias("row")).select(F.col("row.node").alias(best), F.col("row.doc_id").alias(best_id))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            texts, shingles = shingle_sets(Words(block.column("text")), words)
-            sizes, _, nodes = set_hashes(texts, shingles, block.num_rows)
-            yield pa.RecordBatch.from_arrays([*block.columns, _with_gaps(nodes, sizes > 0)], [*names, node])
-
-    marked = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(node, LongType())]))
-    same_id = F.col("doc_id").cast("bigint").eqNullSafe(F.col(best_id))
-    chosen = marked.join(winners, (F.col(node) == F.col(best)) & same_id, "left_semi")
-    return chosen.dropDuplicates([node]).unionByName(marked.filter(F.col(node).isNull())).select(*names)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least")
+    row = unused_name(docs, "row")
+    winners = rows.groupBy("component").agg(least).select(F.col("least.row").alias(row))
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    chosen = docs.filter(has_words).withColumn(row, row_key()).join(winners, row, "left_semi")
+    return chosen.dropDuplicates([row]).drop(row).unionByName(docs.filter(~has_words))
