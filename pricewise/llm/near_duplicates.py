@@ -173,9 +173,10 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
     )
 
 
-def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
+def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of one bucket but different components, enough of them to join all that belong together.
 
+    ``sets`` has the ``minima`` and ``shingles`` of each node; they join the rows last, so they are moved once.
     The nodes of a bucket are dealt into blocks of about ``BLOCK`` nodes and
     ``VOLUME`` shingles, and a task compares two blocks, so it never holds a whole
     large bucket. A pair is compared only in the first band that it shares, on its
@@ -205,10 +206,10 @@ def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
 
-    load = F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / VOLUME)
+    load = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / VOLUME)
     sizes = members.groupBy("bucket").agg(F.ceil(load).cast("int").alias("blocks"))
     dealt = join_spread(members, sizes, "bucket", "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
     dealt = dealt.select("bucket", "band", *ends, "own", "node", "component", "minima", "shingles")
     return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
@@ -216,12 +217,12 @@ def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """``node``, ``component`` of every node that has a link."""
-    one = [F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("minima").alias("minima")]
+    one = [F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("minima").alias("minima")]
     nodes = stored(signed.filter("node is not null").groupBy("node").agg(*one))
     members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = stored(join_spread(members, shared, "bucket", "node"))
-    minima = stored(nodes.select("node", "row", "minima").join(members, "node", "left_semi"))
+    minima = stored(nodes.select("node", "row", "n_shingles", "minima").join(members, "node", "left_semi"))
 
     stars = members.filter("node <> hub").groupBy("node").agg(F.min("hub").alias("b")).withColumnRenamed("node", "a")
     links = stored(_confirm(_alike(stars, minima, percent), minima, docs, words, percent))
@@ -229,10 +230,10 @@ def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Data
     rows = join_spread(members, found, "node", "bucket", "left", size=2 * links.count())
     rows = rows.select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
     apart = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = stored(join_spread(rows, apart.select("bucket"), "bucket", "node"))
+    left = stored(join_spread(rows, apart.select("bucket"), "bucket", "node").join(minima.select("node", "n_shingles"), "node"))
     sets = _sets_of(docs, words, stored(minima.join(left, "node", "left_semi").select("row")))
-    left = stored(left.join(minima.drop("row"), "node").join(sets, "node"))
-    return connected_components(links.unionByName(_compare_blocks(left, percent)))
+    sets = sets.join(minima.select("node", "minima"), "node")
+    return connected_components(links.unionByName(_compare_blocks(left, sets, percent)))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
