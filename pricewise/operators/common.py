@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import band_id, mean_of, orders_count, ratio_pct, units_sum
+from ..functions import band_id, claim_tags, mean_of, orders_count, ratio_pct, units_sum
 
 
 def with_band(master: DataFrame, edges: Sequence | None = None) -> DataFrame:
@@ -26,6 +26,50 @@ def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, spread_by: Sequ
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def claim_totals(master: DataFrame, keys: Sequence[str] = (), sep: str = ",") -> DataFrame:
+    """Totals of the lines per ``keys`` and claim tag; lines without tags have a NULL tag.
+
+    Lines are summed per claims text and product, and per claims text and order,
+    before texts are split into tags, so no line is repeated for each of its tags.
+    ``base_sum`` and ``base_lines`` count each line under its first tag only; over
+    all tags they add up to the lines themselves.
+    """
+    sets = [[*keys, "claims", "product_id"], [*keys, "claims", "order_id"]]
+    texts = master.groupingSets(sets, *keys, "claims", "product_id", "order_id").agg(
+        (F.grouping_id() == 1).alias("_by_product"),
+        F.sum("quantity").alias("_units"),
+        F.sum("price").alias("_sum"),
+        F.count("price").alias("_lines"),
+        F.max("price").alias("_max"),
+    )
+    measures = ["_units", "_sum", "_lines", "_max"]
+    one_id = F.coalesce("product_id", "order_id").alias("_id")
+    tags = texts.select(*keys, "_by_product", one_id, *measures, F.posexplode_outer(claim_tags("claims", sep)).alias("_pos", "claim_tag"))
+    first = F.coalesce("_pos", F.lit(0)) == 0
+    per_id = tags.groupBy(*keys, "claim_tag", "_by_product", "_id").agg(
+        F.sum("_units").alias("_units"),
+        F.sum("_sum").alias("_sum"),
+        F.sum("_lines").alias("_lines"),
+        F.max("_max").alias("_max"),
+        F.sum(F.when(first, F.col("_sum"))).alias("_base_sum"),
+        F.sum(F.when(first, F.col("_lines"))).alias("_base_lines"),
+    )
+    by_product = F.col("_by_product")
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(by_product, F.col(name)))
+
+    return per_id.groupBy(*keys, "claim_tag").agg(
+        F.count(F.when(by_product, F.col("_id"))).alias("product_count"),
+        F.count(F.when(~by_product, F.col("_id"))).alias("order_count"),
+        total("_units").cast("bigint").alias("total_units"),
+        F.try_divide(total("_sum").cast("decimal(20,2)"), total("_lines")).alias("mean_price"),
+        F.max("_max").alias("max_price"),
+        total("_base_sum").cast("decimal(20,2)").alias("base_sum"),
+        total("_base_lines").alias("base_lines"),
+    )
+
+
 def quantity_mean() -> Column:
     """Exact mean quantity per row, 2 decimals."""
     return mean_of(F.col("quantity").cast("decimal(10,0)"))

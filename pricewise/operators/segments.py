@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import (
     BAND_EDGES,
-    claim_tags,
     dec,
-    exact_mean,
     explode_claims,
     long_label,
     mean_of,
@@ -26,7 +24,7 @@ from ..functions import (
     snap,
     units_sum,
 )
-from .common import dense_rank_desc, share_within, totals, with_band
+from .common import claim_totals, dense_rank_desc, share_within, totals, with_band
 from .context import competitor_stats
 from .sensitivity import BANDED_CTE_SQL, LONG_LABEL_SQL, thresholds_within, wtp_by
 from .staging import (
@@ -165,36 +163,20 @@ def state_tier_rollup(master: DataFrame) -> DataFrame:
 
 
 def persona_claim_premium(master: DataFrame, min_orders: int = 20, sep: str = ",") -> DataFrame:
-    """Claim price premium within each persona against that persona's own mean price.
-
-    One pass over master, as in ``claim_price_premium``: rows without tags
-    stay as a NULL tag and each row's first tag marks it for the persona's
-    baseline, which a window over the persona's aggregated rows then totals.
-    """
-    exploded = master.select(
-        "persona", "order_id", "price", "quantity", F.posexplode_outer(claim_tags("claims", sep)).alias("_pos", "claim_tag")
-    )
-    once = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    agg = exploded.groupBy("persona", "claim_tag").agg(
-        F.count_distinct(F.when(F.col("claim_tag").isNotNull(), F.col("order_id"))).alias("order_count"),
-        units_sum().alias("total_units"),
-        mean_of("price").alias("avg_price"),
-        exact_mean("price").alias("_mean"),
-        F.sum(F.when(once, F.col("price"))).alias("_base_sum"),
-        F.count(F.when(once, F.lit(1))).alias("_base_n"),
-    )
+    """Claim price premium within each persona against that persona's own mean price."""
     per_persona = Window.partitionBy("persona")
-    persona_mean = F.try_divide(F.sum("_base_sum").over(per_persona), F.sum("_base_n").over(per_persona))
+    persona_mean = F.try_divide(F.sum("base_sum").over(per_persona), F.sum("base_lines").over(per_persona))
     return (
-        agg.select("*", persona_mean.alias("_persona_mean"))
+        claim_totals(master, ["persona"], sep)
+        .select("*", persona_mean.alias("_persona_mean"))
         .where(F.col("claim_tag").isNotNull() & (F.col("order_count") >= min_orders))
         .select(
             "persona",
             "claim_tag",
             "order_count",
             "total_units",
-            "avg_price",
-            rounded(F.col("_mean") - F.col("_persona_mean"), 2).alias("premium_vs_persona_avg"),
+            rounded("mean_price", 2).alias("avg_price"),
+            rounded(F.col("mean_price") - F.col("_persona_mean"), 2).alias("premium_vs_persona_avg"),
         )
     )
 
