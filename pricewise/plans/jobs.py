@@ -304,23 +304,20 @@ def weekly_units_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_price_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.user_price_segments(_master(spark, source_dir))
+    return models.user_price_segments(_clean(spark, source_dir))
 
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    master = _master(spark, source_dir)
-    return models.segment_profile(models.user_price_segments(master), master)
+    segments = models.user_price_segments(_clean(spark, source_dir))
+    return models.segment_profile(segments, read_one(spark, source_dir, "consumer_insights"))
 
 
 def persona_classifier_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.persona_classifier_accuracy(_master(spark, source_dir))
+    return models.persona_classifier_accuracy(_clean(spark, source_dir), read_one(spark, source_dir, "consumer_insights"))
 
 
 def persona_from_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = read_inputs(spark, source_dir)
-    return models.persona_from_behaviour(
-        staging.clean_transactions(i.purchases), i.consumer_insights, staging.master_from_inputs(i)
-    )
+    return models.persona_from_behaviour(_clean(spark, source_dir), read_one(spark, source_dir, "consumer_insights"))
 
 
 def revenue_index_curve(spark: SparkSession, source_dir: str) -> DataFrame:
