@@ -1,12 +1,13 @@
-"""Benchmark decontamination: rare word n-grams as seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: word n-grams as seeds, then Smith-Waterman alignment.
 
-The n-grams of every test item are counted over all documents, and the rarer
-half of each item's n-grams become its seeds. Where a document holds a seed, the
-passage around it is aligned with the item word by word, which also finds copies
-with words changed, added or left out.
+Every n-gram of a test item is a seed, however common it is, since edits leave no
+choice of which ones survive. Where a document holds a seed, the passage around it
+is aligned with the item word by word, which also finds copies with words changed,
+added or left out. Passages that hold too few of the item's words to reach the
+least score are told apart before that.
 
-Documents are read twice and never shuffled. The test items travel to the tasks
-in parts of at most ``PART_BYTES``, so their number is not limited.
+Documents are read once for each part of the test items and never shuffled. A part
+has at most ``PART_BYTES``, so the number of items is not limited.
 """
 
 from __future__ import annotations
@@ -77,38 +78,6 @@ def _items(rows: pa.Table, n: int) -> Seeds:
     return Seeds(grams[order], items, starts[order] - firsts[items], rows.column("item_id").to_numpy(), own)
 
 
-def _counts(docs: DataFrame, seeds: Seeds, n: int) -> np.ndarray:
-    """In how many documents each n-gram of the items occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        total = np.zeros(len(seeds.grams), np.int64)
-        for block in text_blocks(batches, "text"):
-            words = Words(block.column(0))
-            starts, grams = ngrams(words.text, words.hashes(), n)
-            at, entry = seeds.hits(grams)
-            once = np.unique(words.text[starts[at]].astype(np.int64) * len(total) + entry)
-            np.add.at(total, once % max(1, len(total)), 1)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["entry", "n"])
-
-    counts = np.zeros(len(seeds.grams), np.int64)
-    for row in docs.select("text").mapInArrow(run, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).collect():
-        counts[row.entry] = row.n
-    return counts
-
-
-def _rare(seeds: Seeds, counts: np.ndarray) -> Seeds:
-    keep = np.zeros(len(counts), bool)
-    order = np.lexsort((counts, seeds.items))
-    ends = np.flatnonzero(np.diff(seeds.items[order], append=-1)) + 1
-    for a, b in zip(np.concatenate(([0], ends[:-1])), ends):
-        own = order[a:b]
-        keep[own] = counts[own] <= counts[own[(b - a - 1) // 2]]
-    return Seeds(seeds.grams[keep], seeds.items[keep], seeds.places[keep], seeds.ids, seeds.words)
-
-
 def _matches(texts: pa.Array, seeds: Seeds, n: int, min_score: float) -> Iterator[tuple[int, int, int, float]]:
     """(text, item, seeds found, score) of every text and item that align well enough."""
     words = Words(texts)
@@ -135,14 +104,16 @@ def _matches(texts: pa.Array, seeds: Seeds, n: int, min_score: float) -> Iterato
                 stop = begin + len(own) + margin
                 continue
             if start is not None:
-                best = max(best, alignment(own, hashes[max(first, start) : min(last, stop)]))
+                passage = hashes[max(first, start) : min(last, stop)]
+                if np.isin(own, passage).mean() >= min_score:  # no alignment scores more than this share
+                    best = max(best, alignment(own, passage))
             if begin is not None:
                 start, stop = begin - margin, begin + len(own) + margin
         if best >= min_score:
             yield t, i, int(b - a), best
 
 
-def _parts(docs: DataFrame, benchmark: DataFrame, n: int) -> Iterator[Seeds]:
+def _parts(benchmark: DataFrame, n: int) -> Iterator[Seeds]:
     """The seeds of all test items, in parts of bounded size."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -150,21 +121,21 @@ def _parts(docs: DataFrame, benchmark: DataFrame, n: int) -> Iterator[Seeds]:
     for part in range(parts):
         seeds = _items(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), n)
         if len(seeds.grams):
-            yield _rare(seeds, _counts(docs, seeds, n))
+            yield seeds
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, n: int = SEED_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
     """Pairs of a document and a test item that it copies, whole or edited.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
-    Returns ``doc_id``, ``item_id``, ``seeds`` (rare n-grams shared) and ``score``:
+    Returns ``doc_id``, ``item_id``, ``seeds`` (n-grams shared) and ``score``:
     the alignment's score as a share of a full copy's, at least ``min_score``.
     Items of fewer than ``n`` words are too short to tell a copy and match
     nothing, as do null texts; repeated rows each give their pairs.
     """
     schema = "doc_id bigint, item_id bigint, seeds bigint, score double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for seeds in _parts(docs, benchmark, n):
+    for seeds in _parts(benchmark, n):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -184,7 +155,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, n: int = SEED_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = SEED_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without the rows that copy a test item; all columns kept."""
     clean = docs
-    for seeds in _parts(docs, benchmark, n):
+    for seeds in _parts(benchmark, n):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,20 @@ def test_edited_copies_of_items_are_found(spark):
     assert contaminated_documents(docs, items.limit(0)).collect() == contaminated_documents(docs.limit(0), items).collect() == []
 
 
+def test_copies_with_many_words_changed_are_found(spark):
+    # Invented items and copies; the exact copies make the n-grams that survive editing the commoner ones.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    items = [[word() for _ in range(40)] for _ in range(30)]
+    rows = [(i, [word() for _ in range(60)] + item) for i, item in enumerate(items)]
+    rows += [(100 + i, [word() for _ in range(60)] + [w if k % (4 + i % 3) else word() for k, w in enumerate(item)]) for i, item in enumerate(items)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()}
+    assert found == {(i, i % 100) for i, _ in rows}
+    assert drop_contaminated(docs, benchmark).count() == 0
+
+
 def test_pipeline_over_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     cleaned = corpus_pipeline.run(spark, odd_dir)
