@@ -2,8 +2,9 @@
 
 Vectors are dealt to the lists of their nearest centroids; one near a boundary goes
 to several. Centroids are found through a graph that is searched in memory. A query
-reads the lists whose centroids are not much farther than its nearest one, and its
-exact products with their vectors decide.
+reads the lists of its nearest centroids, and its exact products with their vectors
+decide. How many lists that takes depends on the table: some queries are compared
+with all vectors, and enough lists are read to hold ``RECALL`` of their neighbours.
 
 Equal vectors are one node with its smallest ids, so copies cost nothing further.
 A list too long for one task is searched in chunks.
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,7 +28,8 @@ LIST_ROWS = 200  # vectors for each centroid, before boundary copies
 MOST_LISTS = 8_192
 SAMPLE_PER_LIST = 8  # vectors that centroids are fitted on
 COPIES, COPY_RATIO = 4, 1.15  # lists of one vector, and their distance against the nearest
-PROBES, PROBE_RATIO = 48, 1.6  # lists of one query, likewise
+LEAST_PROBES = 48  # lists of one query, or more if the recall needs them
+RECALL, RECALL_QUERIES = 0.95, 256
 CHUNK = 4_096
 
 
@@ -76,6 +79,10 @@ class CentroidGraph:
             row, place = np.nonzero(away <= ratio**2 * away[:, :1] + 1e-9)
             yield row + a, beam[row, place]
 
+    def ranked(self, vectors: np.ndarray) -> np.ndarray:
+        """All centroids in order of their distance from each vector."""
+        return np.argsort(self.norms - 2 * vectors @ self.centroids.T, axis=1, kind="stable")
+
 
 def balanced_centroids(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     """k-means whose larger clusters look farther away, so that clusters even out."""
@@ -140,22 +147,61 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     fitted = balanced_centroids(lengthened(_matrix(sample.column("vector").combine_chunks(), dimension)), min(lists, sample.num_rows))
     shared = spark.sparkContext.broadcast(CentroidGraph(fitted))
 
-    def deal(asks: bool):
-        most, ratio = (PROBES, PROBE_RATIO) if asks else (COPIES, COPY_RATIO)
+    def ranked(own: np.ndarray) -> np.ndarray:
+        """The lists in the order in which each query reads them; its length doesn't change its order of candidates."""
+        return shared.value.ranked(np.column_stack((own * np.sqrt(size.longest / (own**2).sum(axis=1, keepdims=True)), np.zeros(len(own)))))
+
+    def lists_needed(asking: DataFrame) -> int:
+        """How many lists a query reads to find ``RECALL`` of its neighbours, from some queries' products with all vectors."""
+        chosen = asking.select("node", "vector").orderBy("node").limit(RECALL_QUERIES).toArrow().combine_chunks()
+        if not chosen.num_rows:
+            return 0
+        names, asked = chosen.column("node").combine_chunks(), _matrix(chosen.column("vector").combine_chunks(), dimension)
+        ranks = spark.sparkContext.broadcast(np.argsort(ranked(asked), axis=1).astype(np.int32))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scores, near = np.empty((len(asked), 0)), np.empty((len(asked), 0, dimension))
             for batch in batches:
                 own = _matrix(batch.column("vector"), dimension)
-                # A query's length doesn't change its order of candidates.
-                own = np.column_stack((own * np.sqrt(size.longest / (own**2).sum(axis=1, keepdims=True)), np.zeros(len(own)))) if asks else lengthened(own)
-                for row, found in shared.value.search(own, most, ratio):
+                fresh = asked @ own.T
+                itself = pc.index_in(names, value_set=batch.column("node")).to_numpy(zero_copy_only=False)
+                found = np.flatnonzero(~np.isnan(itself.astype(float)))
+                fresh[found, itself[found].astype(np.int64)] = -np.inf
+                best = np.argsort(-fresh, axis=1)[:, :k]
+                scores = np.concatenate((scores, np.take_along_axis(fresh, best, 1)), axis=1)
+                near = np.concatenate((near, own[best]), axis=1)
+                best = np.argsort(-scores, axis=1)[:, :k]
+                scores, near = np.take_along_axis(scores, best, 1), np.take_along_axis(near, best[:, :, None], 1)
+            query = np.repeat(np.arange(len(asked)), scores.shape[1])
+            first = np.full(len(query), len(shared.value.centroids))
+            for row, found in shared.value.search(lengthened(near.reshape(-1, dimension)), COPIES, COPY_RATIO):
+                np.minimum.at(first, row, ranks.value[query[row], found])
+            real = np.isfinite(scores.reshape(-1))
+            yield pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (query, scores.reshape(-1), first)], ["query", "score", "first"])
+
+        nearest = Window.partitionBy("query").orderBy(F.desc("score"))
+        found = nodes.select("node", "vector").mapInArrow(run, "query bigint, score double, first bigint").withColumn("n", F.row_number().over(nearest))
+        first = np.sort(found.filter(F.col("n") <= k).select("first").toArrow().column("first").to_numpy())
+        return int(first[int(np.ceil(RECALL * len(first))) - 1]) + 1 if len(first) else 0
+
+    schema = "list bigint, node string, vector array<double>"
+    asking = nodes.join(rows.filter("asks").select("node").distinct(), "node", "left_semi")
+    probes = max(LEAST_PROBES, lists_needed(asking)) if len(fitted) > LEAST_PROBES else len(fitted)
+
+    def deal(asks: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = _matrix(batch.column("vector"), dimension)
+                if asks:
+                    read = ((np.repeat(np.arange(a, min(a + 256, len(own))), probes), ranked(own[a : a + 256])[:, :probes].reshape(-1)) for a in range(0, len(own), 256))
+                else:
+                    read = shared.value.search(lengthened(own), COPIES, COPY_RATIO)
+                for row, found in read:
                     taken = batch.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([pa.array(found), taken.column("node"), taken.column("vector")], ["list", "node", "vector"])
 
         return run
 
-    schema = "list bigint, node string, vector array<double>"
-    asking = nodes.join(rows.filter("asks").select("node").distinct(), "node", "left_semi")
     posted = stored(nodes.select("node", "vector").mapInArrow(deal(False), schema))
     asked = stored(asking.select("node", "vector").mapInArrow(deal(True), schema))
     chunks = F.broadcast(posted.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from pricewise.llm import neighbours
 from pricewise.llm.neighbours import CentroidGraph, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -36,6 +37,18 @@ def test_fewer_candidates_than_asked_and_no_rows(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).collect() == []
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 5)  # as many lists as a table of 240,000 vectors has
+    vectors = np.random.default_rng(7).normal(size=(6000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    docs = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(docs, F.col("vec_id") % 40 == 0, k=20).collect()}
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(150), np.arange(0, 6000, 40)] = -1
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([(40 * q, int(v)) in found for q, own in enumerate(best) for v in own]) > 0.9
+
+
 def test_graph_finds_near_centroids():
     rng = np.random.default_rng(2)
     centroids, vectors = rng.normal(size=(2000, 16)), rng.normal(size=(200, 16))
