@@ -3,8 +3,8 @@
 Patterns find emails, IP addresses, payment cards and phone numbers. The same
 number may stand elsewhere in the document in a spelling that no pattern accepts.
 So every number and match becomes a node with a label. Chain edges join nodes that
-follow each other; skip edges join distant nodes with the same or similar digits.
-Loopy message passing then carries the labels of sure nodes to their repeats.
+follow each other; skip edges join every number to a sure match with the same or
+similar digits, however many repeats stand between them. Loopy message passing then carries the labels of sure nodes to their repeats.
 
 Node and edge potentials are counted on at most ``MAX_DOCS`` documents that the
 patterns have labelled.
@@ -113,16 +113,25 @@ def graph(texts: list[str | None], spans: list[list[Span]]) -> Nodes:
             if free and m.end() - m.start() >= TAIL:
                 nodes.append((m.start(), m.end(), NONE))
         nodes.sort()
-        last: dict[str, int] = {}
-        for i, (start, end, label) in enumerate(nodes):
-            node, digits = len(rows), _digits(text[start:end])
+        first, keys_of = len(rows), []
+        sure: dict[str, int] = {}  # the first match of each key, later the one before the current node
+        for node, (start, end, label) in enumerate(nodes, first):
+            digits = _digits(text[start:end])
             rows.append((k, start, end, label, _shape(text[start:end], len(digits))))
-            if i:
+            if node > first:
                 chain.append((node - 1, node))
             # Addresses are the same only as a whole; longer numbers also without what stands before them.
-            keys = {text[start:end].lower()} if label == 0 else {digits, digits[-TAIL:]} if len(digits) >= TAIL else {digits}
-            skip += {(last[key], node) for key in keys if key in last}
-            last |= dict.fromkeys(keys, node)
+            keys_of.append({text[start:end].lower()} if label == 0 else {digits, digits[-TAIL:]} if len(digits) >= TAIL else {digits})
+            if label != NONE:
+                sure = dict.fromkeys(keys_of[-1], node) | sure
+        last: dict[str, int] = {}
+        for node, (keys, (_, _, label)) in enumerate(zip(keys_of, nodes), first):
+            if label != NONE:
+                skip += {(sure[key], node) for key in keys if sure[key] < node}
+                sure |= dict.fromkeys(keys, node)
+            else:
+                skip += {(sure[key], node) for key in keys if key in sure} or {(last[key], node) for key in keys if key in last}
+                last |= dict.fromkeys(keys, node)
     columns = np.array(rows, np.int64).reshape(-1, 5).T
     return Nodes(*columns, np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2))
 
@@ -139,7 +148,7 @@ class PersonalDataModel:
         """Label probabilities of every node after loopy belief propagation."""
         own = self.shapes[nodes.shape].copy()
         sure = nodes.label != NONE
-        own[sure] = -30.0
+        own[sure] = -np.inf  # no number of repeats outweighs a match
         own[sure, nodes.label[sure]] = 0.0
         edges = np.concatenate((nodes.chain, nodes.skip))
         pair = np.concatenate((np.broadcast_to(self.chain, (len(nodes.chain), 5, 5)), np.broadcast_to(self.skip, (len(nodes.skip), 5, 5))))

@@ -53,6 +53,16 @@ def test_repeats_in_other_spellings_are_found_and_masked(spark, sf_docs):
     assert masked[3] == ROWS[2][1]
 
 
+def test_every_repeat_is_found_however_many_there_are(spark, sf_dir):
+    model = fit_personal_data(spark.read.parquet(sf_dir.replace("sf0.01", "sf0.1") + "/documents.parquet"))
+    again = " or 555/010/9999"
+    texts = ["+1 (555) 010-9999" + again * n for n in (3, 15, 100)] + [again * 20 + " is +1 (555) 010-9999" + again * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans.split(",") for r in find_personal_data(docs, model).collect()}
+    assert [len(found[i]) for i in range(4)] == [4, 16, 101, 41]
+    assert all(span.startswith("phone:") for spans in found.values() for span in spans)
+
+
 def test_clean_documents_get_no_more_than_their_matches(sf_docs):
     found = find_personal_data(sf_docs, fit_personal_data(sf_docs)).collect()
     assert sum(r.base != "" for r in found) > 10
