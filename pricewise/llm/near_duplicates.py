@@ -179,15 +179,15 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     ``sets`` has the ``minima`` and ``shingles`` of each node; they join the rows last, so they are moved once.
     The nodes of a bucket are dealt into blocks of about ``BLOCK`` nodes and
     ``VOLUME`` shingles, and a task compares two blocks, so it never holds a whole
-    large bucket. A pair is compared only in the first band that it shares, on its
-    full sets if its minima agree often enough, and not at all once other links of
-    the task have joined its components.
+    large bucket. A pair is compared in every bucket that it shares, on its full
+    sets if its minima agree often enough, and not at all once other links of the
+    task have joined its components.
     """
     least = _least_equal(percent)
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, parts, own, band = (table.column(c).to_numpy().copy() for c in ("node", "component", "own", "band"))
-        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(nodes), -1, ROWS)
+        nodes, parts, own = (table.column(c).to_numpy().copy() for c in ("node", "component", "own"))
+        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(nodes), -1)
         shingles = table.column("shingles").combine_chunks()
         flat, ends = shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())
         sets = np.split(flat, ends[:-1])
@@ -195,9 +195,7 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         links = []
         for i in range(len(nodes) - 1):
             others = np.flatnonzero((parts[i + 1 :] != parts[i]) & (one_block | (own[i + 1 :] != own[i]))) + i + 1
-            equal = minima[others] == minima[i]
-            first = equal.all(axis=2).argmax(axis=1) == band[i]
-            for j in others[first & (equal.sum(axis=(1, 2)) >= least)]:
+            for j in others[(minima[others] == minima[i]).sum(axis=1) >= least]:
                 if parts[j] != parts[i]:
                     shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
@@ -211,7 +209,7 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     dealt = join_spread(members, sizes, "bucket", "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    dealt = dealt.select("bucket", "band", *ends, "own", "node", "component", "minima", "shingles")
+    dealt = dealt.select("bucket", *ends, "own", "node", "component", "minima", "shingles")
     return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -219,7 +217,7 @@ def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Data
     """``node``, ``component`` of every node that has a link."""
     one = [F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("minima").alias("minima")]
     nodes = stored(signed.filter("node is not null").groupBy("node").agg(*one))
-    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = stored(join_spread(members, shared, "bucket", "node"))
     minima = stored(nodes.select("node", "row", "n_shingles", "minima").join(members, "node", "left_semi"))
@@ -228,7 +226,7 @@ def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Data
     links = stored(_confirm(_alike(stars, minima, percent), minima, docs, words, percent))
     found = connected_components(links)
     rows = join_spread(members, found, "node", "bucket", "left", size=2 * links.count())
-    rows = rows.select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
+    rows = rows.select("bucket", "node", F.coalesce("component", "node").alias("component"))
     apart = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     left = stored(join_spread(rows, apart.select("bucket"), "bucket", "node").join(minima.select("node", "n_shingles"), "node"))
     sets = _sets_of(docs, words, stored(minima.join(left, "node", "left_semi").select("row")))

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from pricewise.llm.components import connected_components
-from pricewise.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from pricewise.llm.near_duplicates import ROWS, _compare_blocks, bands_for, drop_near_duplicates, near_duplicates
 
 from .conftest import plain_words
 
@@ -74,6 +74,14 @@ def test_large_group_of_edited_copies_and_odd_rows(spark):
     assert rows_of(near_duplicates(docs, 3, 85)) == plain_groups(rows, 3, 85)
 
 
+def test_pair_is_compared_though_short_minima_agree_in_an_earlier_band(spark):
+    # Both sets are in the bucket of a later band; cut to 8 bits, their minima of earlier bands look equal too.
+    members = spark.createDataFrame([(7, node, node, 20) for node in (1, 2)], "bucket long, node long, component long, n_shingles long")
+    minima = bytearray(bands_for(85) * ROWS)
+    sets = spark.createDataFrame([(node, minima, list(range(20))) for node in (1, 2)], "node long, minima binary, shingles array<long>")
+    assert [tuple(r) for r in _compare_blocks(members, sets, 85).collect()] == [(2, 1)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
