@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_model, mixing, near_duplicates, neighbours, pages, token_counts, toxicity
+from . import decontamination, exact_search, infilling, language_model, mixing, near_duplicates, neighbours, pages, token_counts, toxicity, whitening
 from . import personal_data as personal_data_
+from .store import stored
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,14 @@ def _in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(remainder == fold, F.lit(False))
 
 
+def _whole_vectors(spark: SparkSession, source_dir: str, scale: int) -> DataFrame:
+    """``vec_id`` and ``vector`` of every embedding without null or non-finite parts; each part c becomes floor(scale * c)."""
+    part = F.transform("embedding", lambda c: c.cast("double"))
+    rows = _table(spark, source_dir, "embeddings").select("vec_id", part.alias("vector")).filter("vector is not null")
+    finite = F.forall("vector", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return rows.filter(finite).withColumn("vector", F.transform("vector", lambda c: F.floor(scale * c)))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates: 3-word shingles, 85% of the union shared."""
     return near_duplicates.near_duplicates(_table(spark, source_dir, "documents"), words=3, percent=85)
@@ -75,3 +84,45 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding, by inner product."""
     return neighbours.nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut between lines for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    cut = infilling.fill_in_middle(_table(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "infilled.*")
+    rebuilt = infilling.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 exact nearest neighbours of every fiftieth embedding, by inner product in steps of 1/256."""
+    return exact_search.exact_neighbours(_whole_vectors(spark, source_dir, 256), F.col("vec_id") % 50 == 0, k=5)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str, components: int = 8) -> DataFrame:
+    """The embeddings on their first principal components, one row for each, and each row's distance from the mean.
+
+    Parts count in whole steps of 1/1024 above a common offset. ``deviation`` is the exact
+    squared distance, times the squared number of rows; it is null where it exceeds a bigint.
+    """
+    lifted = F.transform("vector", lambda x: x + 100_000)
+    rows = stored(whitening.complete_vectors(_whole_vectors(spark, source_dir, 1024).withColumn("vector", lifted)))
+    model = whitening.fit_whitening(rows)
+    if model is None:
+        empty = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], empty)
+    n, sums = F.lit(model.rows).cast("bigint"), F.lit([int(s) for s in model.sums]).cast("array<bigint>")
+    squares = F.zip_with("vector", sums, lambda x, s: F.try_multiply(n * x - s, n * x - s))
+    deviations = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    white = whitening.whiten(rows.withColumn("deviation", deviations), model, components)
+    at = F.col("component") + 1
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("component", "whitened")).select(
+        F.col("vec_id").cast("bigint"),
+        at.cast("int").alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(model.explained()).cast("array<double>"), at).alias("explained"),
+        F.lit(whitening.whitening_error(rows, model, components)).cast("double").alias("identity_error"),
+    )
