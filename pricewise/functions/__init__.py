@@ -14,7 +14,7 @@ from .measures import (
     units_sum,
     whole_rounded,
 )
-from .parsing import PLAIN_NUMBER, parse_cents
+from .parsing import PLAIN_NUMBER, pack_grams, parse_cents
 
 __all__ = [
     "BAND_EDGES",
@@ -30,6 +30,7 @@ __all__ = [
     "long_label",
     "mean_of",
     "orders_count",
+    "pack_grams",
     "parse_cents",
     "per_unit",
     "ratio_pct",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,6 +14,7 @@ from .staging import (
     GEOGRAPHY_COLUMNS,
     MASTER_COLUMNS,
     PRODUCT_COLUMNS,
+    clean_transactions,
     usable_consumers,
 )
 
@@ -97,6 +98,60 @@ def orphan_line_audit(flagged_master: DataFrame) -> DataFrame:
     )
 
 
+RECONCILIATION_STEPS = ("received", "clean", "with_persona", "profiles", "geography", "master")
+
+
+def master_reconciliation(
+    purchases: DataFrame, consumers: DataFrame, geography: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Lines, units and revenue after each step from the raw order lines to master.
+
+    Cleaning and the lack of a usable persona lose lines; repeated lookup keys multiply
+    them. How often a line is in master follows from the number of lookup rows of its
+    buyer, order and product, so master itself is never built: each clean line is
+    joined to three counts, of which those of orders and products hold repeated keys only.
+    """
+
+    def rows_per(lookup: DataFrame, key: str, least: int) -> DataFrame:
+        counts = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(f"_{key}_rows"))
+        return counts.where(F.col(f"_{key}_rows") >= least)
+
+    lines = (
+        clean_transactions(purchases)
+        .join(rows_per(usable_consumers(consumers), "user_id", 1), "user_id", "left")
+        .join(rows_per(geography, "order_id", 2), "order_id", "left")
+        .join(rows_per(products, "product_id", 2), "product_id", "left")
+    )
+    profiles = F.coalesce("_user_id_rows", F.lit(0))
+    with_geography = profiles * F.coalesce("_order_id_rows", F.lit(1))
+    times = [F.lit(1), F.least(profiles, F.lit(1)), profiles, with_geography, with_geography * F.coalesce("_product_id_rows", F.lit(1))]
+
+    def total(amount, kind: str):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(kind)
+
+    def step(number: int, lines, units, revenue):
+        name = F.lit(RECONCILIATION_STEPS[number - 1])
+        return F.struct(F.lit(number).alias("step"), name.alias("name"), lines.alias("lines"), units.alias("units"), revenue.alias("revenue"))
+
+    received = purchases.agg(
+        step(1, F.count("*"), total("quantity", "decimal(38,6)"), total(F.round(F.col("price") * F.col("quantity"), 2), "decimal(38,2)")).alias("s")
+    )
+    later = lines.agg(
+        F.array(
+            *[
+                step(number, total(n, "bigint"), total(n * F.col("quantity"), "decimal(38,6)"), total(n * F.col("revenue"), "decimal(38,2)"))
+                for number, n in enumerate(times, start=2)
+            ]
+        ).alias("s")
+    )
+    before = Window.orderBy("step")
+    return received.unionByName(later.select(F.explode("s").alias("s"))).select("s.*").select(
+        "*",
+        (F.col("lines") - F.lag("lines").over(before)).alias("lines_change"),
+        (F.col("revenue") - F.lag("revenue").over(before)).cast("decimal(38,2)").alias("revenue_change"),
+    )
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, blank texts and distinct values for every column of one input.
 

@@ -19,6 +19,7 @@ from ..functions import (
     long_label,
     mean_of,
     orders_count,
+    pack_grams,
     ratio_pct,
     rounded,
     snap,
@@ -295,6 +296,23 @@ def persona_tier_price_recommendation(
     )
 
 
+def pack_size_unit_price(master: DataFrame) -> DataFrame:
+    """Units, revenue and price per 100 grams for each category and pack weight.
+
+    Lines are summed per distinct pack text before weights are read from the texts.
+    Packs without a readable weight form a group of their own in each category.
+    """
+    per_text = master.groupBy("category", "pack_size").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    weights = per_text.groupBy("category", pack_grams("pack_size").alias("pack_grams")).agg(
+        F.sum("lines").alias("lines"), units_sum("units").alias("units"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+    )
+    grams = F.col("units").cast("decimal(16,0)") * F.col("pack_grams").cast("decimal(19,3)")
+    price = F.try_divide((F.lit(100) * F.col("revenue")).cast("decimal(25,2)"), grams)
+    return weights.withColumn("price_per_100g", rounded(price, 2, 22))
+
+
 def product_price_summary(clean_tx: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: lines, units, revenue, price spread, listings and its one category."""
     lines = clean_tx.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import BAND_EDGES, mean_of, orders_count, per_unit, ratio_pct, rounded, snap, units_sum
+from ..session import cut_lineage
 from .common import dense_rank_desc, join_per_key, share_within, with_band
 from .sensitivity import BANDED_CTE_SQL
 from .staging import CLEAN_TRANSACTIONS_SQL, MASTER_CTE_SQL
@@ -115,6 +116,60 @@ def monthly_state_revenue_rank(master: DataFrame) -> DataFrame:
     return agg.withColumn("revenue_rank", dense_rank_desc("revenue", ["month"]))
 
 
+def price_volume_mix(master: DataFrame) -> DataFrame:
+    """Each month's revenue change against the month before, split into its causes.
+
+    For products sold in both months: what other prices brought, what the change in
+    total units brought at the old prices and mix, and what the shift between products
+    brought. Revenue of products that came or went is apart. The five parts add up to
+    the change. Months without sales are skipped.
+    """
+    monthly = cut_lineage(
+        _dated(master).groupBy(month_of().alias("month"), "product_id").agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    months = monthly.groupBy("month").agg(F.sum("revenue").alias("revenue"))
+    by_month = Window.orderBy("month")
+    months = months.select(
+        "*", F.lag("month").over(by_month).alias("prev_month"), F.lag("revenue").over(by_month).alias("prev_revenue"), F.lead("month").over(by_month).alias("next_month")
+    )
+    # Every product's month counts once as the present one and once as the next month's past.
+    now = monthly.select("month", "product_id", F.col("units").alias("u1"), F.col("revenue").alias("r1"), F.lit(None).alias("u0"), F.lit(None).alias("r0"))
+    before = monthly.join(months.where("next_month is not null").select("month", "next_month"), "month").select(
+        F.col("next_month").alias("month"), "product_id", F.lit(None).alias("u1"), F.lit(None).alias("r1"), F.col("units").alias("u0"), F.col("revenue").alias("r0")
+    )
+    products = now.unionByName(before).groupBy("month", "product_id").agg(*[F.max(c).alias(c) for c in ("u1", "r1", "u0", "r0")])
+
+    both = F.col("u1").isNotNull() & F.col("u0").isNotNull()
+
+    def times_ratio(amount, units, past_units):
+        """amount x units / past units, exact to 12 decimals."""
+        return F.try_divide((amount.cast("decimal(22,2)") * units.cast("decimal(13,0)")).cast("decimal(28,2)"), past_units.cast("decimal(13,0)"))
+
+    sums = products.groupBy("month").agg(
+        *[F.sum(F.when(both, F.col(c))).alias(c) for c in ("u1", "r1", "u0", "r0")],
+        F.sum(F.when(both, times_ratio(F.col("r0"), F.col("u1"), F.col("u0")))).alias("at_old_prices"),
+        F.sum(F.when(F.col("u0").isNull(), F.col("r1"))).alias("new"),
+        F.sum(F.when(F.col("u1").isNull(), F.col("r0"))).alias("dropped"),
+    )
+    grown = times_ratio(F.col("r0"), F.col("u1"), F.col("u0"))
+
+    def cents(effect):
+        # Quotients that add up to half a cent may miss it by their last decimals.
+        return F.coalesce(F.round(F.round(effect, 8), 2).cast("double"), F.lit(0.0))
+
+    return months.where("prev_month is not null").join(sums, "month").select(
+        "month",
+        "prev_month",
+        F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.col("prev_revenue").cast("decimal(22,2)").alias("prev_revenue"),
+        cents(F.col("r1") - F.col("at_old_prices")).alias("price_effect"),
+        cents(grown - F.col("r0")).alias("volume_effect"),
+        cents(F.col("at_old_prices") - grown).alias("mix_effect"),
+        F.coalesce("new", F.lit(0)).cast("decimal(22,2)").alias("new_products"),
+        (-F.coalesce("dropped", F.lit(0))).cast("decimal(22,2)").alias("dropped_products"),
+    )
+
+
 def hourly_persona_profile(master: DataFrame) -> DataFrame:
     agg = _dated(master).groupBy("persona", F.hour("timestamp").cast("int").alias("hour")).agg(
         orders_count().alias("orders"), units_sum().alias("units"), mean_of("price").alias("avg_price")

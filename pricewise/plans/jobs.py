@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, audit, context, models, planning, segments, sensitivity, staging, temporal
+from ..operators import approx, audit, context, models, orders, planning, segments, sensitivity, staging, temporal
 from ..sources import read_inputs, read_one
 from ..streaming import lines, reports
 from . import refresh
@@ -56,6 +56,10 @@ def master_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableStore(spark).publish("master_rejects", rejects)
 
 
+def register_staged_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.register_staged_views(read_inputs(spark, source_dir))
+
+
 def competitor_price_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.competitor_price_parse(read_one(spark, source_dir, "competitor_pricing"))
 
@@ -149,6 +153,12 @@ persona_price_percentiles = _segment_job(segments.persona_price_percentiles)
 persona_band_units_wide = _segment_job(segments.persona_band_units_wide)
 persona_demand_curve = _segment_job(segments.persona_demand_curve)
 persona_tier_price_recommendation = _segment_job(segments.persona_tier_price_recommendation)
+pack_size_unit_price = _segment_job(segments.pack_size_unit_price)
+price_band_switching = _segment_job(orders.price_band_switching)
+
+
+def product_bundle_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.product_bundle_pairs(_clean(spark, source_dir))
 
 
 def competitor_tier_position(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,6 +180,7 @@ hourly_persona_profile = _segment_job(temporal.hourly_persona_profile)
 rolling_band_share_28d = _segment_job(temporal.rolling_band_share_28d)
 buyer_cohort_prices = _segment_job(temporal.buyer_cohort_prices)
 repeat_buyer_rate = _segment_job(temporal.repeat_buyer_rate)
+price_volume_mix = _segment_job(temporal.price_volume_mix)
 
 
 def daily_channel_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,6 +207,11 @@ def lookup_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.lookup_key_duplicates(i.purchases, i.consumer_insights, i.geography_occasion, i.product_metadata)
 
 
+def master_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = read_inputs(spark, source_dir)
+    return audit.master_reconciliation(i.purchases, i.consumer_insights, i.geography_occasion, i.product_metadata)
+
+
 def orphan_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     i = read_inputs(spark, source_dir)
     flagged = audit.master_with_match_flags(
@@ -326,3 +342,15 @@ def revenue_index_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def launch_price_ladder(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.launch_price_ladder(_master(spark, source_dir), read_one(spark, source_dir, "competitor_pricing"))
+
+
+def price_recommendation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.price_recommendation_backtest(_master(spark, source_dir))
+
+
+def price_ladder_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.price_ladder_gain(_master(spark, source_dir))
+
+
+def pricing_playbook(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.pricing_playbook(_master(spark, source_dir), read_one(spark, source_dir, "competitor_pricing"))
