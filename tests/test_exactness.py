@@ -28,8 +28,17 @@ def test_price_texts_are_rounded_once(spark):
 def test_a_claim_on_few_of_many_lines_keeps_its_premium():
     lines, tagged = 1e12, 50.0
     gram = np.array([[lines, tagged, tagged], [tagged, tagged, tagged], [tagged, tagged, tagged]])
-    found = models.smallest_least_squares(gram, np.array([10 * lines + 5 * tagged, 15 * tagged, 15 * tagged]))
-    assert found == pytest.approx([10, 2.5, 2.5], rel=1e-4)  # two claims always used together share the premium
+    sets = np.array([[2, 1, 1], [1, 1, 1], [1, 1, 1]])
+    found = models.smallest_least_squares(gram, np.array([10 * lines + 5 * tagged, 15 * tagged, 15 * tagged]), sets)
+    assert found == pytest.approx([10, 2.5, 2.5], rel=1e-6)  # two claims always used together share the premium
+
+
+def test_a_claim_missing_on_few_of_many_lines_keeps_its_premium():
+    # 50 of 1e12 lines lack the claim; they cost 20 and all others 25.
+    lines, tagged = 1e12, 1e12 - 50
+    gram = np.array([[lines, tagged], [tagged, tagged]])
+    found = models.smallest_least_squares(gram, np.array([25 * tagged + 1000, 25 * tagged]), np.array([[2, 1], [1, 1]]))
+    assert found == pytest.approx([20, 5], rel=1e-6)
 
 
 def _lines(spark, rows):
