@@ -1,13 +1,15 @@
 """A bigram language model in a log-frequency Bloom filter.
 
-The filter holds counts of words and word pairs in steps of a factor ``STEP``: an
-entry whose count reaches step j is added once for each step up to j. Probing
-step after step until the first miss gives the count back. So the model is one
-block of bits, broadcast to the tasks, whatever the words are.
-
-Pairs are held if they occur at least twice and at least once in ``MOST_PAIRS``
-training tokens, words at least once in ``MOST_WORDS``, which bounds the filter for
-any corpus. Exact counts of words seen once in ``MOST_EXACT`` tokens are sent too.
+The filter holds the counts of all word pairs seen at least twice, and of the words
+they start with, in steps of a factor of two: an entry is added once for each step
+that its count reaches. Probing step after step until the first miss gives the count
+back. A pair in the filter has its share of the word before it; after any other pair
+the second word counts by itself.
+
+The filter grows with the corpus. It is cut by the hash of the first word into parts
+of at most ``PART_BYTES``, and one part after another is broadcast and probed for the
+tokens that belong to it. Exact counts of words seen once in ``MOST_EXACT`` tokens are
+broadcast too, those of all others are joined.
 """
 
 from __future__ import annotations
@@ -25,16 +27,13 @@ from . import bloom
 from .store import stored
 from .words import Words, combine, text_blocks
 
-STEP = 1.3
-MOST_PAIRS = 1 << 23
-MOST_WORDS = 1 << 26
+PART_BYTES = 64 << 20
+LEAST_COUNT = 2
 MOST_EXACT = 1 << 20
-MAX_DOCS = 5_000
-SHARES = np.linspace(0, 0.95, 39)
 
 _END, _START = np.array([0x5BD1E9955BD1E995, 0x2545F4914F6CDD1D], np.uint64)
-_LEVELS = math.ceil(math.log(2**63, STEP)) + 1
-_LEVEL_KEYS = combine(np.arange(_LEVELS, dtype=np.uint64), np.full(_LEVELS, 77, np.uint64))
+_PREFIX = np.uint64(0xFFFF << 48)  # the bits of a key that name its part
+_LEVEL_KEYS = combine(np.arange(64, dtype=np.uint64), np.full(64, 77, np.uint64))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,10 +46,10 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pairs(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What stands before each token (a start mark for the first), and the hash of both."""
+    """What stands before each token (a start mark for the first), and a key of both that begins like its hash."""
     before = np.roll(hashes, 1)
     before[np.diff(text, prepend=-1) != 0] = _START
-    return before, combine(before, hashes)
+    return before, (before & _PREFIX) | (combine(before, hashes) >> np.uint64(16))
 
 
 def _counted(docs: DataFrame, of_pairs: bool) -> DataFrame:
@@ -67,100 +66,84 @@ def _counted(docs: DataFrame, of_pairs: bool) -> DataFrame:
 
 
 def _steps(counts: DataFrame) -> DataFrame:
-    """One key for every step that a count reaches."""
+    """One key for every power of two, from 2 on, that a count reaches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            steps = np.floor(np.log(n) / math.log(STEP) + 1e-9).astype(np.int64) + 1
+            steps = np.frexp(n.astype(float))[1] - 1
             level = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
             yield pa.RecordBatch.from_arrays([pa.array(combine(np.repeat(keys.view(np.uint64), steps), _LEVEL_KEYS[level]).view(np.int64))], ["key"])
 
     return counts.mapInArrow(run, "key bigint")
 
 
+def held_counts(counts: bloom.BlockedBloom, keys: np.ndarray) -> np.ndarray:
+    """Counts of the keys up to the filter's steps; 0 below the first one."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    reached, left = np.zeros(len(distinct)), np.arange(len(distinct))
+    for level, level_key in enumerate(_LEVEL_KEYS):
+        left = left[counts.contains(combine(distinct[left], np.broadcast_to(level_key, len(left))))]
+        if not len(left):
+            break
+        reached[left] = level + 1
+    # About the mean of the counts in a step, as twice the count is a quarter as common.
+    return np.where(reached > 0, 2**reached * 2 * math.log(2) - 0.5, 0.0)[at]
+
+
 @dataclass
 class LanguageModel:
-    """``share`` is the weight of pairs against single words."""
+    """``words`` and ``counts``: frequent words, sorted by hash; ``rare``, ``held``: ``key``, ``n`` of all others and of the filter.
+
+    ``share`` is the probability that a pair is one of those in the filter.
+    """
 
-    counts: bloom.BlockedBloom
     n_tokens: int
     n_words: int
-    share: float = 0.0
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """Counts of the keys, up to the filter's steps."""
-        distinct, at = np.unique(keys, return_inverse=True)
-        reached = np.zeros(len(distinct), np.int64)
-        left = np.arange(len(distinct))
-        for level in range(_LEVELS):
-            left = left[self.counts.contains(combine(distinct[left], np.broadcast_to(_LEVEL_KEYS[level], len(left))))]
-            if not len(left):
-                break
-            reached[left] = level + 1
-        # The mean of the whole numbers that a step covers.
-        low = np.ceil(STEP ** (reached - 1.0) - 1e-9)
-        high = np.maximum(low, np.ceil(STEP ** reached.astype(float) - 1e-9) - 1)
-        return np.where(reached > 0, (low + high) / 2, 0.0)[at]
-
-    def parts(self, text: np.ndarray, hashes: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each token by itself, and after the token before it; ``own``: occurrences to leave out."""
-        before, both = pairs(text, hashes)
-        alone = (np.maximum(self.count(hashes) - own, 0) + 1) / (self.n_tokens + self.n_words + 1)
-        seen = np.maximum(self.count(both) - own, 0)
-        return alone, seen / np.maximum(np.maximum(self.count(before) - own, seen), 1)
-
-    def log10(self, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        alone, after = self.parts(text, hashes)
-        return np.log10((1 - self.share) * alone + self.share * after)
-
-
-@dataclass
-class Vocabulary:
-    """Exact counts of frequent words; ``rare`` (``key``, ``n``) has those of all others."""
-
-    keys: np.ndarray
-    n: np.ndarray
+    share: float
+    words: np.ndarray
+    counts: np.ndarray
     rare: DataFrame
+    held: DataFrame
+    steps: int
 
+    def part(self, number: int, parts: int) -> bloom.BlockedBloom:
+        """The filter of the entries whose keys lie in one of ``parts`` equal ranges."""
+        own = self.held.filter(F.shiftright(F.shiftrightunsigned("key", 48) * parts, 16) == number) if parts > 1 else self.held
+        return bloom.build(_steps(own), -(-self.steps // parts), PART_BYTES)
 
-def fit_language_model(docs: DataFrame, max_docs: int = MAX_DOCS) -> tuple[LanguageModel, Vocabulary]:
-    """A model of all rows of ``docs`` (``doc_id``, ``text``), and the exact counts of their words.
 
-    The weight of pairs is the likeliest one for at most ``max_docs`` documents,
-    each token's own occurrence left out of the counts.
+def fit_language_model(docs: DataFrame) -> LanguageModel:
+    """A model of all rows of ``docs`` (``doc_id``, ``text``).
+
+    A pair's probability of being in the filter is how often one would be there without
+    its own occurrence. The same least count holds for any corpus.
     """
-    spark = docs.sparkSession
     words = stored(_counted(docs, of_pairs=False))
     is_start = F.col("key") == int(_START.view(np.int64))
     total = words.filter(~is_start).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    least = max(2, -(-total.tokens // MOST_PAIRS))
-    frequent = F.col("n") >= -(-total.tokens // MOST_EXACT)
-    held = stored(words.filter(F.col("n") >= -(-total.tokens // MOST_WORDS)).unionByName(_counted(docs, of_pairs=True).filter(F.col("n") >= least)))
-    steps = held.agg(F.sum(F.floor(F.log("n") / math.log(STEP)) + 1)).first()[0] or 0
-    model = LanguageModel(bloom.build(_steps(held), steps), total.tokens, total.words)
-
-    table = words.filter(~is_start & frequent).toArrow()
+    frequent = F.col("n") >= max(1, -(-total.tokens // MOST_EXACT))
+    pairs_ = _counted(docs, of_pairs=True).filter(F.col("n") >= LEAST_COUNT).withColumn("pair", F.lit(True))
+    # Contexts are looked up in the filter only if they are too rare for the exact table.
+    contexts = words.filter((F.col("n") >= LEAST_COUNT) & ~frequent).withColumn("pair", F.lit(False))
+    held = stored(contexts.unionByName(pairs_))
+    sums = held.agg(F.sum(F.floor(F.log2("n"))).alias("steps"), F.sum(F.when(F.col("pair") & (F.col("n") > LEAST_COUNT), F.col("n"))).alias("again")).first()
+    table = words.filter(frequent).toArrow()
     keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
     order = np.argsort(keys)
-    vocabulary = Vocabulary(keys[order], n[order], words.filter(~is_start & ~frequent))
+    share = (sums.again or 0) / (total.tokens + 1)
+    return LanguageModel(total.tokens, total.words, share, keys[order], n[order], words.filter(~frequent), held.select("key", "n"), sums.steps or 0)
 
-    chosen = docs.filter("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            alone, after = shared.value.parts(*tokens(block.column(0)), own=1)
-            fit = [float(np.log((1 - share) * alone + share * after).sum()) for share in SHARES]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(SHARES)), pa.int32()), pa.array(fit)], ["share", "fit"])
+def _look_up(words: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Exact counts of frequent words, 0 for others."""
+    if not len(words):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, counts[at], 0)
 
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-    best = sample.mapInArrow(run, "share int, fit double").groupBy("share").agg(F.sum("fit").alias("fit")).orderBy(F.desc("fit"), "share").first()
-    model.share = float(SHARES[best.share]) if best else 0.0
-    return model, vocabulary
 
-
-def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: Vocabulary, keep: dict[str, Column] | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, keep: dict[str, Column] | None = None) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, the columns ``keep``, ``n_tokens`` (words and one end),
@@ -169,36 +152,54 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: Vocabulary, k
     rows each keep theirs.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model, vocabulary.keys, vocabulary.n))
-    denominator = math.log10(model.n_tokens + model.n_words + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, n = shared.value
-        for block in text_blocks(batches, "text", 4 << 20):
-            text, hashes = tokens(block.column("text"))
-            at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            logs = np.zeros(len(hashes))
-            logs[known] = np.log10(n[at[known]] + 1)
-            sizes, sums, scores, seen = (np.bincount(text, w, minlength=block.num_rows) for w in (None, logs, model.log10(text, hashes), known))
-            others = np.concatenate(([0], np.cumsum(sizes - seen))).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(others), pa.array(hashes[~known].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("row"), pa.array(sizes), pa.array(seen.astype(np.int64)), pa.array(sums - sizes * denominator), pa.array(scores), rare],
-                ["row", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
-
-    row = F.struct("doc_id", *[column.alias(name) for name, column in (keep or {}).items()]).alias("row")
-    scored = docs.select(row, "text")
-    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in scored.schema["row"].dataType.fields)
-    scored = scored.mapInArrow(run, f"row struct<{fields}>, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>")
-    scored = stored(scored.withColumn("at", F.monotonically_increasing_id()))
-    uses = scored.select("at", F.explode("rare").alias("key")).groupBy("at", "key").agg(F.count("*").alias("uses"))
-    more = uses.join(vocabulary.rare, "key").groupBy("at").agg(F.sum("uses").alias("known"), F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("logs"))
-    return scored.join(more, "at", "left").select(
-        "row.*",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("logs", F.lit(0.0))).alias("base_score"),
-        "score",
+    exact = spark.sparkContext.broadcast((model.words, model.counts))
+    parts = max(1, -(-model.steps * 32 // bloom.KEYS_PER_BLOCK // PART_BYTES))
+    unit, share = math.log10(model.n_tokens + model.n_words + 1), model.share
+    docs = docs.select(F.struct("doc_id", *[column.alias(name) for name, column in (keep or {}).items()]).alias("row"), "text")
+    # With several parts, each row is met once for each of them.
+    docs = docs.withColumn("at", F.monotonically_increasing_id())
+    docs = stored(docs) if parts > 1 else docs
+    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
+    fields = f"row {docs.schema['row'].dataType.simpleString()}, at bigint, {sums}, rare array<struct<key: bigint, alone: boolean>>"
+    scored = None
+    for number in range(parts):
+        filter_ = spark.sparkContext.broadcast(model.part(number, parts))
+
+        def run(batches: Iterator[pa.RecordBatch], number=number, filter_=filter_) -> Iterator[pa.RecordBatch]:
+            words, counts = exact.value
+            for block in text_blocks(batches, "text", 4 << 20):
+                text, hashes = tokens(block.column("text"))
+                before, both = pairs(text, hashes)
+                if parts > 1:
+                    own = (before >> np.uint64(48)) * np.uint64(parts) >> np.uint64(16) == number
+                    text, hashes, before, both = text[own], hashes[own], before[own], both[own]
+                alone, pair, context = _look_up(words, counts, hashes), held_counts(filter_.value, both), _look_up(words, counts, before)
+                unsure = (pair > 0) & (context == 0)
+                context = context.astype(float)
+                context[unsure] = held_counts(filter_.value, before[unsure])
+                base = np.log10(alone + 1) - unit
+                with np.errstate(divide="ignore"):
+                    after = np.log10(share * pair / np.maximum(np.maximum(context, pair), 1))
+                logs = np.where(pair > 0, after, base + math.log10(1 - share))
+                sizes, known, base, score = (np.bincount(text, w, minlength=block.num_rows) for w in (None, alone > 0, base, logs))
+                rare = alone == 0
+                ends = np.concatenate(([0], np.cumsum(np.bincount(text[rare], minlength=block.num_rows)))).astype(np.int32)
+                others = pa.StructArray.from_arrays([pa.array(hashes[rare].view(np.int64)), pa.array(pair[rare] == 0)], ["key", "alone"])
+                columns = [block.column("row"), block.column("at"), *(pa.array(x) for x in (sizes, known.astype(np.int64), base, score)), pa.ListArray.from_arrays(pa.array(ends), others)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "at", "n_tokens", "n_known", "base_score", "score", "rare"])
+
+        own = stored(docs.mapInArrow(run, fields))
+        filter_.unpersist()
+        scored = own if scored is None else scored.unionByName(own)
+
+    uses = scored.select("at", F.explode("rare").alias("rare")).groupBy("at", "rare.key").agg(F.count("*").alias("uses"), F.count_if("rare.alone").alias("alone"))
+    log = F.log10(F.col("n") + 1)
+    more = uses.join(model.rare, "key").groupBy("at").agg(
+        F.sum("uses").alias("n_known"), F.sum(F.col("uses") * log).alias("base_score"), F.sum(F.col("alone") * log).alias("score")
     )
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    if parts > 1:
+        scored = scored.groupBy("at").agg(F.first("row").alias("row"), *[F.sum(name).alias(name) for name in names])
+    more = more.withColumnsRenamed({name: f"{name}_" for name in names})
+    added = [(F.col(name) + F.coalesce(f"{name}_", F.lit(0))).alias(name) for name in names[1:]]
+    return scored.join(more, "at", "left").select("row.*", "n_tokens", *added)

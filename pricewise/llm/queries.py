@@ -69,8 +69,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document, from a language model that never sees the held-out seventh."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    model, vocabulary = language_model.fit_language_model(docs.filter(~_in_fold(7, 2)))
-    scored = language_model.score_texts(docs, model, vocabulary, {"held_out": _in_fold(7, 2)})
+    model = language_model.fit_language_model(docs.filter(~_in_fold(7, 2)))
+    scored = language_model.score_texts(docs, model, {"held_out": _in_fold(7, 2)})
     return scored.withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
 
 
