@@ -159,8 +159,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: dict[str, Column] |
     # With several parts, each row is met once for each of them.
     docs = docs.withColumn("at", F.monotonically_increasing_id())
     docs = stored(docs) if parts > 1 else docs
-    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
-    fields = f"row {docs.schema['row'].dataType.simpleString()}, at bigint, {sums}, rare array<struct<key: bigint, alone: boolean>>"
+    fields = f"row {docs.schema['row'].dataType.simpleString()}, at bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
+    fields += "rare array<struct<key: bigint, alone: boolean>>"
     scored = None
     for number in range(parts):
         filter_ = spark.sparkContext.broadcast(model.part(number, parts))
@@ -185,7 +185,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: dict[str, Column] |
                 rare = alone == 0
                 ends = np.concatenate(([0], np.cumsum(np.bincount(text[rare], minlength=block.num_rows)))).astype(np.int32)
                 others = pa.StructArray.from_arrays([pa.array(hashes[rare].view(np.int64)), pa.array(pair[rare] == 0)], ["key", "alone"])
-                columns = [block.column("row"), block.column("at"), *(pa.array(x) for x in (sizes, known.astype(np.int64), base, score)), pa.ListArray.from_arrays(pa.array(ends), others)]
+                sums = [pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(base, pa.float64()), pa.array(score, pa.float64())]
+                columns = [block.column("row"), block.column("at"), *sums, pa.ListArray.from_arrays(pa.array(ends), others)]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "at", "n_tokens", "n_known", "base_score", "score", "rare"])
 
         own = stored(docs.mapInArrow(run, fields))
