@@ -45,11 +45,18 @@ ARTICLE_TAGS = frozenset(["article", "main"])
 NOISE_TAGS = frozenset("aside button dialog footer form header menu nav search select".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 NOISE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert announcement banner breadcrumb breadcrumbs byline combx comment comments complementary consent "
+    "ad ads advert advertisement adverts alert announcement banner breadcrumb breadcrumbs combx comment comments complementary consent "
     "contentinfo cookie cookies disclaimer discussion disqus footer form gdpr header hidden login masthead menu modal nav navbar navigation "
     "newsletter notice notification pager pagination popup promo promoted promotion recommended related remark replies responses search share "
-    "sharing sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar widget".split()
+    "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name like 'no-comments' says something about a page; one like 'comment-list' is still a list of comments.
+FLAGS = frozenset("can has hide is no non not show with without".split())
+PARTS = frozenset(
+    "area articles bar block body bottom box buttons column container content group icons inner item items left links list main message outer "
+    "panel posts right row section slot stories text thread top unit wrap wrapper".split()
+)
+MOST_DEPTH = 512  # elements nested deeper belong to the last one above, or stand beside it if their markup says something
 
 # The first of these start tags ends open elements named after it.
 ENDS = {
@@ -57,8 +64,9 @@ ENDS = {
     "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}, "tfoot": {"td", "th", "tr", "tbody"},
 }
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-zA-Z/!?][^>]*>""", re.DOTALL)
-_BROKEN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/<>]*)|[a-zA-Z/!?])")
+# The rest of a tag. A quote only counts after an equals sign; text in it may hold '>'.
+_REST = re.compile(r"""(?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>""")
 _END_OF = {name: re.compile(f"</{name}\\b[^>]*>", re.IGNORECASE) for name in HIDDEN}
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))|\b(hidden)(?=\s|$)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -78,18 +86,22 @@ class Forest:
 
 
 def _mark(name: str, attributes: str, in_article: bool) -> int:
+    """What a tag and its class names say. An article may have a header of its own."""
     if name in ("html", "body"):
         return PLAIN
     if name in NOISE_TAGS and not (name == "header" and in_article):
         return OFF
-    words = set()
+    mark = ON if name in ARTICLE_TAGS else PLAIN
     for found in _NAMES.finditer(attributes) if attributes else ():
-        value = found[1] or found[2] or found[3] or found[4] or ""
-        words.update(word.lower() for word in _WORD.findall(value))
-        words.add(value.lower())
-    if words & NOISE_WORDS and not (in_article and words & NOISE_WORDS == {"header"}):
-        return OFF
-    return ON if name in ARTICLE_TAGS or words & ARTICLE_WORDS else PLAIN
+        for value in (found[1] or found[2] or found[3] or found[4] or "").split():
+            words = [word.lower() for word in _WORD.findall(value)] or [""]
+            if words[0] in FLAGS or (in_article and words[-1] == "header"):
+                continue
+            if words[-1] in NOISE_WORDS or (words[0] in NOISE_WORDS and all(word in PARTS or word in NOISE_WORDS for word in words)):
+                return OFF
+            if not ARTICLE_WORDS.isdisjoint(words) or value.lower() in ARTICLE_WORDS:
+                mark = ON
+    return mark
 
 
 def _kind(text: str, linked: int, name: str) -> int:
@@ -103,6 +115,35 @@ def _kind(text: str, linked: int, name: str) -> int:
 KINDS = 3 * 3 * 2 * 3
 
 
+def read_tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of every tag and comment, in one pass forward.
+
+    A tag that is never closed is text. If quotes leave a tag without an end, it ends
+    at its first '>', and so do all later ones of the page.
+    """
+    at, quotes = 0, True
+    while found := _TAG.search(html, at):
+        start, at = found.span()
+        if found[0] == "<!--":
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, "", "", ""
+            continue
+        end = html.find(">", at) + 1
+        if not end:
+            return
+        rest = _REST.match(html, at) if quotes and "=" in html[at:end] else None
+        quotes = quotes and (rest is not None or "=" not in html[at:end])
+        end = rest.end() if rest else end
+        name = (found[2] or "").lower()
+        yield start, end, found[1] or "", name, html[at : end - 1]
+        at = end
+        if name in _END_OF and not found[1]:
+            close = _END_OF[name].search(html, at)
+            at = close.end() if close else len(html)
+            yield end, at, "", "", ""
+
+
 def read_page(html: str, page: int, forest: Forest) -> None:
     """Add one page to ``forest``. Unclosed, unopened and broken tags are allowed."""
     root = len(forest.parent)
@@ -115,6 +156,12 @@ def read_page(html: str, page: int, forest: Forest) -> None:
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
+    def read_text(piece: str) -> None:
+        nonlocal linked
+        if piece:
+            pieces.append(references.unescape(piece))
+            linked += len(piece) * in_link
+
     def end_block() -> None:
         nonlocal linked
         if pieces:
@@ -126,27 +173,10 @@ def read_page(html: str, page: int, forest: Forest) -> None:
             pieces.clear()
         linked = 0
 
-    while True:
-        found = _MARKUP.search(html, at)
-        piece = html[at : found.start() if found else len(html)]
-        if piece:
-            pieces.append(references.unescape(piece))
-            linked += len(piece) * in_link
-        if not found:
-            break
-        at = found.end()
-        closing, name, attributes = found[1], found[2], found[3]
-        if name is None:
-            broken = _BROKEN.match(found[0])
-            if not broken:
-                continue
-            closing, name, attributes = broken[1], broken[2], ""
-        name = name.lower()
-        if name in _END_OF:
-            if not closing:
-                end = _END_OF[name].search(html, at)
-                at = end.end() if end else len(html)
-        elif name == "br":
+    for start, end, closing, name, attributes in read_tags(html):
+        read_text(html[at:start])
+        at = end
+        if name == "br":
             pieces.append(" ")
         elif name == "a":
             in_link = not closing
@@ -166,6 +196,12 @@ def read_page(html: str, page: int, forest: Forest) -> None:
                 continue
             above, _, in_article = stack[-1]
             mark = _mark(name, attributes, in_article)
+            if forest.depth[above] == MOST_DEPTH:
+                if mark == PLAIN:
+                    stack.append((above, name, in_article))
+                    opened[name] += 1
+                    continue
+                above = forest.parent[above]
             node = len(forest.parent)
             forest.parent.append(above)
             forest.depth.append(forest.depth[above] + 1)
@@ -179,6 +215,7 @@ def read_page(html: str, page: int, forest: Forest) -> None:
                     above = forest.parent[above]
                 if forest.mark[root] == PLAIN:
                     forest.mark[root] = ABOVE
+    read_text(html[at:])
     end_block()
 
 
