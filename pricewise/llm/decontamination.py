@@ -1,10 +1,11 @@
-"""Benchmark decontamination: word n-grams as seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: rare word n-grams as seeds, then Smith-Waterman alignment.
 
-Every n-gram of a test item is a seed, however common it is, since edits leave no
-choice of which ones survive. Where a document holds a seed, the passage around it
-is aligned with the item word by word, which also finds copies with words changed,
-added or left out. Passages that hold too few of the item's words to reach the
-least score are told apart before that.
+An n-gram that more than ``COMMON`` items share says little about any of them, and
+is a seed only for items without enough rarer ones. All others are seeds, since edits
+leave no choice of which ones survive. Where a document holds a seed, the passage
+around it is aligned with the item word by word, which also finds copies with words
+changed, added or left out. Passages that hold too few of the item's words to reach
+the least score are told apart before that.
 
 Documents are read once for each part of the test items and never shuffled. A part
 has at most ``PART_BYTES``, so the number of items is not limited.
@@ -24,6 +25,8 @@ from .words import Words, ngrams, text_blocks
 
 PART_BYTES = 16 << 20
 SEED_WORDS = 3
+COMMON = 64
+LEAST_SEEDS = 0.25  # of an item's n-grams, the rarest ones
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, 1
 
@@ -72,6 +75,16 @@ def _items(rows: pa.Table, n: int) -> Seeds:
     hashes = words.hashes()
     starts, grams = ngrams(words.text, hashes, n)
     firsts = np.concatenate(([0], np.cumsum(words.counts())))
+    # An n-gram is as common as the number of items that hold it.
+    _, gram = np.unique(grams, return_inverse=True)
+    item = words.text[starts]
+    once = np.unique(np.stack((gram, item)), axis=1)[0] if len(gram) else gram
+    held_by = np.bincount(once, minlength=1)[gram] if len(gram) else gram
+    by_rarity = np.lexsort((held_by, item))
+    rank = np.empty(len(item), np.int64)
+    rank[by_rarity] = np.arange(len(item)) - np.searchsorted(item[by_rarity], item[by_rarity])
+    seeds = (held_by <= COMMON) | (rank < LEAST_SEEDS * np.bincount(item, minlength=1)[item])
+    starts, grams = starts[seeds], grams[seeds]
     order = np.argsort(grams, kind="stable")
     items = words.text[starts[order]]
     own = [hashes[a:b] for a, b in zip(firsts[:-1], firsts[1:])]

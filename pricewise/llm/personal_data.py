@@ -4,7 +4,8 @@ Patterns find emails, IP addresses, payment cards and phone numbers. The same
 number may stand elsewhere in the document in a spelling that no pattern accepts.
 So every number and match becomes a node with a label. Chain edges join nodes that
 follow each other; skip edges join every number to a sure match with the same or
-similar digits, however many repeats stand between them. Loopy message passing then carries the labels of sure nodes to their repeats.
+similar digits, however many repeats stand between them. Loopy message passing then carries
+the labels of sure nodes to their repeats.
 
 Node and edge potentials are counted on at most ``MAX_DOCS`` documents that the
 patterns have labelled.
@@ -29,6 +30,7 @@ MAX_DOCS = 10_000
 SURE = 0.9
 ROUNDS = 12
 TAIL = 9  # final digits that make two numbers similar
+LONGEST = 24  # digits of a number
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -36,6 +38,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9](?:[ ()./_-]{0,2}[0-9])++")
+_DIGITS = re.compile("[0-9]++")
 _HINT = re.compile("[0-9@]")
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -99,19 +102,43 @@ def _shape(text: str, n_digits: int) -> int:
 SHAPES = 42
 
 
+def _numbers(text: str, start: int, end: int, known: set[str]) -> list[tuple[int, int]]:
+    """The numbers in a run of digits and separators: its parts that repeat one of ``known``, or the whole run.
+
+    A part goes from one group of digits to another. Parts with all digits of a known
+    number come first, then those with its last ones in as few groups as possible.
+    """
+    groups = [m.span() for m in _DIGITS.finditer(text, start, end)]
+    found, used = [], set()
+    for only_last in (False, True):
+        for last in range(len(groups)):
+            digits, first = "", None
+            for k in range(last, -1, -1):
+                digits = text[slice(*groups[k])] + digits
+                if k in used or len(digits) > LONGEST or (only_last and first is not None):
+                    break
+                if (digits[-TAIL:] if only_last and len(digits) > TAIL else digits) in known:
+                    first = k
+            if first is not None and groups[last][1] - groups[first][0] >= TAIL:
+                found.append((groups[first][0], groups[last][1]))
+                used.update(range(first, last + 1))
+    return found or [(start, end)]
+
+
 def graph(texts: list[str | None], spans: list[list[Span]]) -> Nodes:
     rows, chain, skip = [], [], []
     for k, (text, found) in enumerate(zip(texts, spans)):
         if not text or not found:  # nothing sure to repeat
             continue
         nodes = [(start, end, kind) for start, kind, end in found]
+        known = {key for start, kind, end in found if kind for digits in [_digits(text[start:end])] for key in (digits, digits[-TAIL:])}
         at = 0
         for m in _NUMBER.finditer(text):
             while at < len(found) and found[at][2] <= m.start():
                 at += 1
             free = all(found[i][0] >= m.end() or found[i][2] <= m.start() for i in range(at, min(at + 4, len(found))))
             if free and m.end() - m.start() >= TAIL:
-                nodes.append((m.start(), m.end(), NONE))
+                nodes += [(start, end, NONE) for start, end in _numbers(text, *m.span(), known)]
         nodes.sort()
         first, keys_of = len(rows), []
         sure: dict[str, int] = {}  # the first match of each key, later the one before the current node
@@ -216,8 +243,9 @@ def fit_personal_data(docs: DataFrame, max_docs: int = MAX_DOCS) -> PersonalData
     chain, skip = counts[SHAPES * 5 :].reshape(2, 5, 5)
     chain = chain + chain.T + 1
     skip = skip + skip.T + np.eye(5) * 1000 + 0.1
-    # Every number has a small chance of each label, so that its repeats can decide.
+    # Every number has a small chance of each label, so that its repeats can decide; its shape alone can't.
     rates = (shapes + 1) / (shapes + 1).sum(axis=1, keepdims=True)
+    rates[:, NONE] = rates.max(axis=1)
     return PersonalDataModel(np.log(np.maximum(rates, 0.02)), np.log(chain / np.sqrt(np.outer(chain.sum(1), chain.sum(1)))).clip(-1, 1), np.log(skip / skip.sum(axis=1, keepdims=True)))
 
 

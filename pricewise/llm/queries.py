@@ -57,7 +57,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of every document; ``vocabulary`` is a SentencePiece model file, by default the one in ``TOKENIZER_DIR``."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return token_counts.count_tokens(_table(spark, source_dir, "documents"), token_counts.read_vocabulary(path))
+    docs = _table(spark, source_dir, "documents")
+    return token_counts.count_tokens(docs, token_counts.fit_vocabulary(docs, path))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ words' ends are then summed per text, so a frequent word costs one lookup.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,23 +57,37 @@ class Unigram:
         return out
 
 
-def read_vocabulary(path: str) -> Unigram:
-    """The pieces of a SentencePiece model file.
+def fit_vocabulary(docs: DataFrame, path: str) -> Unigram:
+    """The pieces of a SentencePiece model file, as probable as they are common in the tokens of all rows of ``docs``.
 
-    A model of merges has ranks instead of probabilities; its pieces then get the
-    probability that Zipf's law gives their rank.
+    The model itself tokenizes the distinct words of each block of texts, which gives
+    every piece its count; pieces that never occur count half. So a model of merges, which
+    has no probabilities, gets those that fit its own segmentation of this corpus.
     """
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path)
-    ids = [k for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))]
-    scores = [model.get_score(k) for k in ids]
-    if scores and min(scores) < -1000:
-        ranks = sorted(range(len(ids)), key=lambda k: -scores[k])
-        total = math.log(sum(1 / (r + 1) for r in range(len(ids))))
-        for rank, k in enumerate(ranks):
-            scores[k] = -math.log(rank + 1) - total
-    return Unigram({model.id_to_piece(k): score for k, score in zip(ids, scores)})
+    with open(path, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_proto=shared.value)
+        total = np.zeros(model.get_piece_size(), np.int64)
+        for block in text_blocks(batches, "text"):
+            words = Words(block.column(0), lower=False)
+            uses = np.bincount(words.code, minlength=len(words.distinct))
+            pieces = model.encode(words.distinct.to_pylist(), num_threads=1)
+            sizes = np.array([len(own) for own in pieces], np.int64)
+            np.add.at(total, np.fromiter(chain.from_iterable(pieces), np.int64, sizes.sum()), np.repeat(uses, sizes))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["piece", "n"])
+
+    model = SentencePieceProcessor(model_proto=shared.value)
+    counts = np.full(model.get_piece_size(), 0.5)
+    for row in docs.select("text").mapInArrow(run, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).collect():
+        counts[row.piece] = row.n
+    logs = np.log(counts / counts.sum())
+    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+    return Unigram({model.id_to_piece(k): float(logs[k]) for k in range(len(logs)) if not any(test(k) for test in special)})
 
 
 def count_tokens(docs: DataFrame, vocabulary: Unigram) -> DataFrame:

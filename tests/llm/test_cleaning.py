@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
-from pricewise.llm.decontamination import contaminated_documents, drop_contaminated
+from pricewise.llm.decontamination import _parts, contaminated_documents, drop_contaminated
 from pricewise.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -25,6 +27,24 @@ def test_toxicity_of_odd_rows(spark):
     assert len(rows) == 3 and all(0 <= r.score_ < 0.7 for r in rows)
 
 
+def test_a_phrase_that_many_items_share_is_no_seed(spark):
+    # Made up: all items open with the same question; documents hold it alone, or an item with every fourth word changed.
+    rng = random.Random(2)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    phrase = "which of the following statements about the text is true".split()
+    items = [phrase + [word() for _ in range(20)] for _ in range(5000)]
+    rows = [(i, [word() for _ in range(200)] + phrase + [word() for _ in range(200)]) for i in range(300)]
+    rows += [(1000 + i, [word() for _ in range(60)] + [w if k % 4 else word() for k, w in enumerate(items[i])]) for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(9000 + i, " ".join(phrase)) for i in range(70)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark.filter("item_id < 9000")).collect()}
+    assert found == {(1000 + i, i) for i in range(100)}
+    # Items that consist of common n-grams only are found by them all the same.
+    assert contaminated_documents(docs, benchmark).filter("item_id >= 9000 and score = 1").count() == 300 * 70
+    seeds = next(_parts(benchmark, 3))
+    assert np.unique(seeds.grams, return_counts=True)[1].max() <= 70
+
+
 def test_edited_copies_of_items_are_found(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))

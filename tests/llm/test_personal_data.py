@@ -63,6 +63,17 @@ def test_every_repeat_is_found_however_many_there_are(spark, sf_dir):
     assert all(span.startswith("phone:") for spans in found.values() for span in spans)
 
 
+def test_repeats_beside_other_numbers_are_found(spark, sf_dir):
+    model = fit_personal_data(spark.read.parquet(sf_dir.replace("sf0.01", "sf0.1") + "/documents.parquet"))
+    sure, again = "+1 (555) 010-9999, ", "555/010/9999"
+    texts = {f"{again} 24 hours": [again], f"12 {again}": [again], f"{again} {again} 7 days": [again] * 2, f"1/{again} 3": [f"1/{again}"], "555/010/9998 24 hours": [], "24 0109999": []}
+    docs = spark.createDataFrame([(i, sure + text) for i, text in enumerate(texts)], "doc_id long, text string")
+    for row in find_personal_data(docs, model).collect():
+        text, expected = list(texts.items())[row.doc_id]
+        spans = [tuple(map(int, span.split(":")[1:])) for span in row.spans.split(",")[1:]]
+        assert [(sure + text)[a:b] for a, b in spans] == expected
+
+
 def test_clean_documents_get_no_more_than_their_matches(sf_docs):
     found = find_personal_data(sf_docs, fit_personal_data(sf_docs)).collect()
     assert sum(r.base != "" for r in found) > 10

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from functools import cache
 
-from pricewise.llm.token_counts import SPACE, Unigram, count_tokens, read_vocabulary
+from sentencepiece import SentencePieceProcessor
+
+from pricewise.llm.token_counts import SPACE, Unigram, count_tokens, fit_vocabulary
 
 PIECES = {SPACE: -3.0, f"{SPACE}a": -2.5, "a": -2.0, "b": -2.2, "ab": -3.1, "aba": -4.0, "c": -5.0, f"{SPACE}ab": -3.3, "bc": -6.0}
 
@@ -32,7 +34,15 @@ def test_equals_plain_search(spark):
     assert sorted(map(str, expected)) == sorted(str((r.doc_id, r.n_words, r.n_tokens)) for r in found if r.doc_id != 5)
 
 
-def test_real_vocabulary():
-    words = ["and", "internationalization", "the"]
-    counts = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).counts(words)
-    assert counts[0] == counts[2] == 1 and 1 < counts[1] < 8
+def test_counts_are_close_to_those_of_the_tokenizer(spark, sf_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer = SentencePieceProcessor(model_file=path)
+    found = count_tokens(sf_docs, fit_vocabulary(sf_docs, path)).toPandas().set_index("doc_id").n_tokens
+    exact = {r.doc_id: sum(map(len, tokenizer.encode((r.text or "").split()))) for r in sf_docs.select("doc_id", "text").collect()}
+    errors = [abs(found[i] - n) / n for i, n in exact.items() if n > 50]
+    assert abs(found.sum() / sum(exact.values()) - 1) < 0.03 and sorted(errors)[len(errors) // 2] < 0.03
+
+
+def test_a_vocabulary_without_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert fit_vocabulary(spark.createDataFrame([(1, None)], "doc_id long, text string"), path).counts(["and"]) == [1]
