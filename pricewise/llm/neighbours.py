@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by inner product, from balanced posting lists.
 
 Vectors are dealt to the lists of their nearest centroids; one near a boundary goes
-to several. Centroids are found through a graph that is searched in memory. A query
-reads the lists of its nearest centroids, and its exact products with their vectors
-decide. How many lists that takes depends on the table: some queries are compared
-with all vectors, and enough lists are read to hold ``RECALL`` of their neighbours.
+to several. A query reads the lists of all centroids up to a certain ratio of its
+distance from the nearest one, and its exact products with their vectors decide.
+Both find centroids through a graph that is searched in memory. The ratio depends on
+the table: some queries are compared with all vectors, and it is the least one whose
+lists hold ``RECALL`` of their neighbours.
 
 Equal vectors are one node with its smallest ids, so copies cost nothing further.
 A list too long for one task is searched in chunks.
@@ -28,8 +29,8 @@ LIST_ROWS = 200  # vectors for each centroid, before boundary copies
 MOST_LISTS = 8_192
 SAMPLE_PER_LIST = 8  # vectors that centroids are fitted on
 COPIES, COPY_RATIO = 4, 1.15  # lists of one vector, and their distance against the nearest
-LEAST_PROBES = 48  # lists of one query, or more if the recall needs them
-RECALL, RECALL_QUERIES = 0.95, 256
+LEAST_LISTS = 16  # that a query reads, however far they are
+RECALL, RECALL_QUERIES = 0.97, 256
 CHUNK = 4_096
 
 
@@ -39,7 +40,7 @@ class CentroidGraph:
     def __init__(self, centroids: np.ndarray, degree: int = 24, beam: int = 96):
         self.centroids, self.norms = centroids, (centroids**2).sum(axis=1)
         n = len(centroids)
-        self.beam = min(beam, n)
+        self.beam = beam
         degree = min(degree, n)
         near = np.empty((n, degree), np.int64)
         for a in range(0, n, 1024):
@@ -47,10 +48,11 @@ class CentroidGraph:
             near[a : a + 1024] = np.argpartition(away, degree - 1, axis=1)[:, :degree]
         far = np.random.default_rng(5).integers(0, n, (n, 4))
         self.links = np.concatenate((near, far), axis=1)
-        self.entries = np.linspace(0, n - 1, self.beam).astype(np.int64)
+        self.entries = np.linspace(0, n - 1, min(beam, n)).astype(np.int64)
 
-    def search(self, vectors: np.ndarray, most: int, ratio: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (vector, centroid): up to ``most`` near centroids, not over ``ratio`` times as far as the nearest."""
+    def search(self, vectors: np.ndarray, most: int, ratio: float, least: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (vector, centroid): the ``least`` nearest centroids, and up to ``most`` not over ``ratio`` times as far as the first."""
+        width = min(max(self.beam, most), len(self.centroids))
         for a in range(0, len(vectors), 256):
             own = vectors[a : a + 256]
             rows = np.arange(len(own))[:, None]
@@ -61,7 +63,7 @@ class CentroidGraph:
             seen = opened.copy()
             seen[:, self.entries] = True
             while True:
-                order = np.argsort(away, axis=1, kind="stable")[:, : self.beam]
+                order = np.argsort(away, axis=1, kind="stable")[:, :width]
                 beam, away = np.take_along_axis(beam, order, 1), np.take_along_axis(away, order, 1)
                 closed = np.where(opened[rows, beam] | np.isinf(away), np.inf, away)
                 best = np.argsort(closed, axis=1, kind="stable")[:, :8]
@@ -76,12 +78,14 @@ class CentroidGraph:
                 distance = self.norms[fresh] - 2 * np.einsum("ij,ikj->ik", own, self.centroids[fresh])
                 beam, away = np.concatenate((beam, fresh), axis=1), np.concatenate((away, np.where(again, np.inf, distance)), axis=1)
             away = np.maximum(away + (own**2).sum(axis=1, keepdims=True), 0)[:, :most]
-            row, place = np.nonzero(away <= ratio**2 * away[:, :1] + 1e-9)
+            row, place = np.nonzero((away <= ratio**2 * away[:, :1] + 1e-9) | (np.arange(away.shape[1]) < least))
             yield row + a, beam[row, place]
 
-    def ranked(self, vectors: np.ndarray) -> np.ndarray:
-        """All centroids in order of their distance from each vector."""
-        return np.argsort(self.norms - 2 * vectors @ self.centroids.T, axis=1, kind="stable")
+    def ratios(self, vectors: np.ndarray) -> np.ndarray:
+        """Distance of each vector from every centroid, against that from its nearest one."""
+        squares = self.norms + (vectors**2).sum(axis=1, keepdims=True) - 2 * vectors @ self.centroids.T
+        away = np.sqrt(np.maximum(squares, 0) + 1e-9)
+        return away / away.min(axis=1, keepdims=True)
 
 
 def balanced_centroids(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
@@ -147,17 +151,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     fitted = balanced_centroids(lengthened(_matrix(sample.column("vector").combine_chunks(), dimension)), min(lists, sample.num_rows))
     shared = spark.sparkContext.broadcast(CentroidGraph(fitted))
 
-    def ranked(own: np.ndarray) -> np.ndarray:
-        """The lists in the order in which each query reads them; its length doesn't change its order of candidates."""
-        return shared.value.ranked(np.column_stack((own * np.sqrt(size.longest / (own**2).sum(axis=1, keepdims=True)), np.zeros(len(own)))))
+    def stretched(own: np.ndarray) -> np.ndarray:
+        """Queries as long as the candidates; their own length doesn't change their order of candidates."""
+        return np.column_stack((own * np.sqrt(size.longest / (own**2).sum(axis=1, keepdims=True)), np.zeros(len(own))))
 
-    def lists_needed(asking: DataFrame) -> int:
-        """How many lists a query reads to find ``RECALL`` of its neighbours, from some queries' products with all vectors."""
+    def reach(asking: DataFrame) -> tuple[int, float]:
+        """The most lists of a query and the ratio that hold ``RECALL`` of the neighbours, from some queries' products with all vectors."""
         chosen = asking.select("node", "vector").orderBy("node").limit(RECALL_QUERIES).toArrow().combine_chunks()
         if not chosen.num_rows:
-            return 0
+            return 0, 1.0
         names, asked = chosen.column("node").combine_chunks(), _matrix(chosen.column("vector").combine_chunks(), dimension)
-        ranks = spark.sparkContext.broadcast(np.argsort(ranked(asked), axis=1).astype(np.int32))
+        ratios = spark.sparkContext.broadcast(shared.value.ratios(stretched(asked)).astype(np.float32))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores, near = np.empty((len(asked), 0)), np.empty((len(asked), 0, dimension))
@@ -173,29 +177,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
                 best = np.argsort(-scores, axis=1)[:, :k]
                 scores, near = np.take_along_axis(scores, best, 1), np.take_along_axis(near, best[:, :, None], 1)
             query = np.repeat(np.arange(len(asked)), scores.shape[1])
-            first = np.full(len(query), len(shared.value.centroids))
+            ratio = np.full(len(query), np.inf)
             for row, found in shared.value.search(lengthened(near.reshape(-1, dimension)), COPIES, COPY_RATIO):
-                np.minimum.at(first, row, ranks.value[query[row], found])
+                np.minimum.at(ratio, row, ratios.value[query[row], found])
             real = np.isfinite(scores.reshape(-1))
-            yield pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (query, scores.reshape(-1), first)], ["query", "score", "first"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (query, scores.reshape(-1), ratio)], ["query", "score", "ratio"])
 
         nearest = Window.partitionBy("query").orderBy(F.desc("score"))
-        found = nodes.select("node", "vector").mapInArrow(run, "query bigint, score double, first bigint").withColumn("n", F.row_number().over(nearest))
-        first = np.sort(found.filter(F.col("n") <= k).select("first").toArrow().column("first").to_numpy())
-        return int(first[int(np.ceil(RECALL * len(first))) - 1]) + 1 if len(first) else 0
+        found = nodes.select("node", "vector").mapInArrow(run, "query bigint, score double, ratio double").withColumn("n", F.row_number().over(nearest))
+        needed = np.sort(found.filter(F.col("n") <= k).select("ratio").toArrow().column("ratio").to_numpy())
+        if not len(needed):
+            return 0, 1.0
+        ratio = float(needed[int(np.ceil(RECALL * len(needed))) - 1])
+        return int((ratios.value <= ratio).sum(axis=1).max()), ratio
 
     schema = "list bigint, node string, vector array<double>"
     asking = nodes.join(rows.filter("asks").select("node").distinct(), "node", "left_semi")
-    probes = max(LEAST_PROBES, lists_needed(asking)) if len(fitted) > LEAST_PROBES else len(fitted)
+    most_lists, ratio = reach(asking)
 
     def deal(asks: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own = _matrix(batch.column("vector"), dimension)
-                if asks:
-                    read = ((np.repeat(np.arange(a, min(a + 256, len(own))), probes), ranked(own[a : a + 256])[:, :probes].reshape(-1)) for a in range(0, len(own), 256))
-                else:
-                    read = shared.value.search(lengthened(own), COPIES, COPY_RATIO)
+                read = shared.value.search(stretched(own), max(most_lists, LEAST_LISTS), ratio, LEAST_LISTS) if asks else shared.value.search(lengthened(own), COPIES, COPY_RATIO)
                 for row, found in read:
                     taken = batch.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([pa.array(found), taken.column("node"), taken.column("vector")], ["list", "node", "vector"])
