@@ -236,6 +236,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     both = dealt(posted, "chunks", "parts").unionByName(dealt(asked, "parts", "chunks"))
     pairs = both.groupBy("list", "chunk", "part").applyInArrow(compare, "query string, node string, score double")
     pairs = pairs.groupBy("query", "node").agg(F.max("score").alias("score"))
+    # All that tie with the last one go on here too.
+    pairs = pairs.withColumn("n", F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))).filter(F.col("n") <= k + 1)
     named = pairs.join(nodes.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     best = named.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
