@@ -148,8 +148,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         """One more part gives all candidates one length, so that the largest product is the least distance."""
         return np.column_stack((own, np.sqrt(np.maximum(size.longest - (own**2).sum(axis=1), 0))))
 
-    fitted = balanced_centroids(lengthened(_matrix(sample.column("vector").combine_chunks(), dimension)), min(lists, sample.num_rows))
-    shared = spark.sparkContext.broadcast(CentroidGraph(fitted))
+    sample = _matrix(sample.column("vector").combine_chunks(), dimension)
+    shared = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(lengthened(sample), min(lists, len(sample)))))
+    sampled = spark.sparkContext.broadcast(sample)
 
     def stretched(own: np.ndarray) -> np.ndarray:
         """Queries as long as the candidates; their own length doesn't change their order of candidates."""
@@ -191,7 +192,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         ratio = float(needed[int(np.ceil(RECALL * len(needed))) - 1])
         return int((ratios.value <= ratio).sum(axis=1).max()), ratio
 
-    schema = "list bigint, node string, vector array<double>"
+    def floors(own: np.ndarray) -> np.ndarray:
+        """A product that each query's neighbours reach at least, as so many vectors of the sample do."""
+        if len(sampled.value) <= k:
+            return np.full(len(own), -np.inf)
+        return np.concatenate([-np.partition(-own[a : a + 256] @ sampled.value.T, k, axis=1)[:, k] for a in range(0, len(own), 256)]) - 1e-9 * size.longest
+
+    schema = "list bigint, node string, vector array<double>, floor double"
     asking = nodes.join(rows.filter("asks").select("node").distinct(), "node", "left_semi")
     most_lists, ratio = reach(asking)
 
@@ -200,9 +207,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             for batch in batches:
                 own = _matrix(batch.column("vector"), dimension)
                 read = shared.value.search(stretched(own), max(most_lists, LEAST_LISTS), ratio, LEAST_LISTS) if asks else shared.value.search(lengthened(own), COPIES, COPY_RATIO)
+                floor = pa.array(floors(own)) if asks else pa.nulls(len(own), pa.float64())
                 for row, found in read:
                     taken = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(found), taken.column("node"), taken.column("vector")], ["list", "node", "vector"])
+                    yield pa.RecordBatch.from_arrays([pa.array(found), taken.column("node"), taken.column("vector"), floor.take(pa.array(row))], ["list", "node", "vector", "floor"])
 
         return run
 
@@ -215,10 +223,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         """Each row in its own chunk, once for every chunk of the other side."""
         own = own.join(chunks, "list").join(parts, "list").withColumn(mine[:-1], F.pmod(F.xxhash64("node"), mine).cast("int"))
         own = own.withColumn(theirs[:-1], F.explode(F.sequence(F.lit(0), F.col(theirs) - 1)))
-        return own.select("list", "chunk", "part", "node", "vector", F.lit(mine == "parts").alias("asks"))
+        return own.select("list", "chunk", "part", "node", "vector", "floor")
 
     def compare(table: pa.Table) -> pa.Table:
-        asks = table.column("asks").to_numpy()
+        floor = table.column("floor").to_numpy()
+        asks = ~np.isnan(floor)  # candidates have none
         own = _matrix(table.column("vector").combine_chunks(), dimension)
         names = table.column("node").combine_chunks()
         questions, answers = np.flatnonzero(asks), np.flatnonzero(~asks)
@@ -228,7 +237,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             most = min(k + 1, len(answers))
             # All that tie with the last one go on; the smallest id is chosen later.
             least = np.partition(scores, len(answers) - most, axis=1)[:, len(answers) - most] if most else np.zeros(len(scores))
-            row, place = np.nonzero(scores >= least[:, None])
+            row, place = np.nonzero(scores >= np.maximum(least, floor[questions[a : a + 512]])[:, None])
             found.append((questions[a + row], answers[place], scores[row, place]))
         q, c, s = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
         return pa.table({"query": names.take(pa.array(q)), "node": names.take(pa.array(c)), "score": pa.array(s, pa.float64())})
