@@ -150,7 +150,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     sample = _matrix(sample.column("vector").combine_chunks(), dimension)
     shared = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(lengthened(sample), min(lists, len(sample)))))
-    sampled = spark.sparkContext.broadcast(sample)
 
     def stretched(own: np.ndarray) -> np.ndarray:
         """Queries as long as the candidates; their own length doesn't change their order of candidates."""
@@ -192,13 +191,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         ratio = float(needed[int(np.ceil(RECALL * len(needed))) - 1])
         return int((ratios.value <= ratio).sum(axis=1).max()), ratio
 
-    def floors(own: np.ndarray) -> np.ndarray:
-        """A product that each query's neighbours reach at least, as so many vectors of the sample do."""
-        if len(sampled.value) <= k:
-            return np.full(len(own), -np.inf)
-        return np.concatenate([-np.partition(-own[a : a + 256] @ sampled.value.T, k, axis=1)[:, k] for a in range(0, len(own), 256)]) - 1e-9 * size.longest
-
-    schema = "list bigint, node string, vector array<double>, floor double"
+    schema = "list bigint, node string, vector array<double>, near boolean"
     asking = nodes.join(rows.filter("asks").select("node").distinct(), "node", "left_semi")
     most_lists, ratio = reach(asking)
 
@@ -207,24 +200,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             for batch in batches:
                 own = _matrix(batch.column("vector"), dimension)
                 read = shared.value.search(stretched(own), max(most_lists, LEAST_LISTS), ratio, LEAST_LISTS) if asks else shared.value.search(lengthened(own), COPIES, COPY_RATIO)
-                floor = pa.array(floors(own)) if asks else pa.nulls(len(own), pa.float64())
                 for row, found in read:
                     taken = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(found), taken.column("node"), taken.column("vector"), floor.take(pa.array(row))], ["list", "node", "vector", "floor"])
+                    near = np.arange(len(row)) - np.searchsorted(row, row) < LEAST_LISTS
+                    yield pa.RecordBatch.from_arrays([pa.array(found), taken.column("node"), taken.column("vector"), pa.array(near)], ["list", "node", "vector", "near"])
 
         return run
 
     posted = stored(nodes.select("node", "vector").mapInArrow(deal(False), schema))
     asked = stored(asking.select("node", "vector").mapInArrow(deal(True), schema))
-    chunks = F.broadcast(posted.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")))
-    parts = F.broadcast(asked.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts")))
-
-    def dealt(own: DataFrame, mine: str, theirs: str) -> DataFrame:
-        """Each row in its own chunk, once for every chunk of the other side."""
-        own = own.join(chunks, "list").join(parts, "list").withColumn(mine[:-1], F.pmod(F.xxhash64("node"), mine).cast("int"))
-        own = own.withColumn(theirs[:-1], F.explode(F.sequence(F.lit(0), F.col(theirs) - 1)))
-        return own.select("list", "chunk", "part", "node", "vector", "floor")
-
     def compare(table: pa.Table) -> pa.Table:
         floor = table.column("floor").to_numpy()
         asks = ~np.isnan(floor)  # candidates have none
@@ -242,11 +226,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         q, c, s = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
         return pa.table({"query": names.take(pa.array(q)), "node": names.take(pa.array(c)), "score": pa.array(s, pa.float64())})
 
-    both = dealt(posted, "chunks", "parts").unionByName(dealt(asked, "parts", "chunks"))
-    pairs = both.groupBy("list", "chunk", "part").applyInArrow(compare, "query string, node string, score double")
+    def compared(asked: DataFrame) -> DataFrame:
+        """``query``, ``node``, ``score``: the best of every list for the queries that read it, down to their ``floor``."""
+        chunks = F.broadcast(posted.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")))
+        parts = F.broadcast(asked.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts")))
+
+        def dealt(own: DataFrame, mine: str, theirs: str) -> DataFrame:
+            """Each row in its own chunk, once for every chunk of the other side."""
+            own = own.join(chunks, "list").join(parts, "list").withColumn(mine[:-1], F.pmod(F.xxhash64("node"), mine).cast("int"))
+            own = own.withColumn(theirs[:-1], F.explode(F.sequence(F.lit(0), F.col(theirs) - 1)))
+            return own.select("list", "chunk", "part", "node", "vector", "floor")
+
+        both = dealt(posted.withColumn("floor", F.lit(None).cast("double")), "chunks", "parts").unionByName(dealt(asked, "parts", "chunks"))
+        return both.groupBy("list", "chunk", "part").applyInArrow(compare, "query string, node string, score double")
+
+    # The nearest lists tell how good a candidate from the others must be.
+    first = stored(compared(asked.filter("near").withColumn("floor", F.lit(float("-inf")))))
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"))
+    reached = first.groupBy("query", "node").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(by_score)).filter(F.col("n") == k + 1).select(F.col("query").alias("node"), F.col("score").alias("floor"))
+    others = asked.filter("not near").join(reached, "node", "left").withColumn("floor", F.coalesce(F.col("floor") - 1e-9 * size.longest, F.lit(float("-inf"))))
+    pairs = first.unionByName(compared(others))
     pairs = pairs.groupBy("query", "node").agg(F.max("score").alias("score"))
     # All that tie with the last one go on here too.
-    pairs = pairs.withColumn("n", F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))).filter(F.col("n") <= k + 1)
+    pairs = pairs.withColumn("n", F.rank().over(by_score)).filter(F.col("n") <= k + 1)
     named = pairs.join(nodes.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     best = named.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
