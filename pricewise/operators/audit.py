@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ..functions import ratio_pct, units_sum
 from ..sources import SCHEMAS
 from .staging import (
     CLEAN_GEOGRAPHY_SQL,
@@ -152,6 +153,29 @@ def master_reconciliation(
     )
 
 
+def persona_double_counting(purchases: DataFrame, consumers: DataFrame, master: DataFrame) -> DataFrame:
+    """How far repeated lines and lookup rows overstate each persona's units and revenue in ``master``.
+
+    Against it stand the same lines counted once: equal order lines are one, whatever the
+    number of the buyer's profiles and of rows for the order and product. A buyer with
+    several personas counts under each. The row without a persona covers everything.
+    """
+    profiles = usable_consumers(consumers).select("user_id", "persona").distinct()
+    single = clean_transactions(purchases.distinct())
+    everyone = profiles.select("user_id").distinct().withColumn("persona", F.lit(None).cast("string"))
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("persona").agg(units_sum().alias(f"{name}_units"), F.sum("revenue").cast("decimal(22,2)").alias(f"{name}_revenue"))
+
+    counted = totals(single.join(profiles.unionByName(everyone), "user_id"), "single")
+    in_master = totals(master, "master")
+    all_rows = in_master.agg(*[F.sum(name).cast(kind).alias(name) for name, kind in in_master.dtypes[1:]]).where("master_units is not null")
+    in_master = in_master.unionByName(all_rows.withColumn("persona", F.lit(None).cast("string")))
+    both = in_master.join(counted.withColumnRenamed("persona", "_persona"), F.col("persona").eqNullSafe(F.col("_persona")))
+    overstated = ratio_pct(F.col("master_revenue") - F.col("single_revenue"), "single_revenue", 2, 22)
+    return both.select("persona", "master_units", "single_units", "master_revenue", "single_revenue", overstated.alias("overstated_pct"))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, blank texts and distinct values for every column of one input.
 

@@ -25,6 +25,7 @@ from ..functions import (
     snap,
     units_sum,
 )
+from ..session import cut_lineage
 from .common import claim_totals, dense_rank_desc, share_within, totals, with_band
 from .context import competitor_stats
 from .sensitivity import BANDED_CTE_SQL, LONG_LABEL_SQL, thresholds_within, wtp_by
@@ -313,6 +314,33 @@ def pack_size_unit_price(master: DataFrame) -> DataFrame:
     return weights.withColumn("price_per_100g", rounded(price, 2, 22))
 
 
+def segment_price_confidence(master: DataFrame, dimensions: Sequence[str] = ("persona", "state", "city_tier", "occasion")) -> DataFrame:
+    """Mean price of each segment with its 95% range, and whether the mean of all rows lies outside.
+
+    Rows of one buyer aren't independent, so the error is that of the buyers' sums.
+    Segments with a single buyer have no range.
+    """
+    none = F.lit(None).cast("string")
+    # All rows together are one more group, without a dimension.
+    cells = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment")) for name in dimensions] + [F.struct(none.alias("dimension"), none.alias("segment"))]
+    buyers = cut_lineage(
+        master.select("user_id", "price", F.explode(F.array(*cells)).alias("s"))
+        .where("s.segment is not null or s.dimension is null")
+        .groupBy("s.dimension", "s.segment", "user_id")
+        .agg(F.count("*").alias("n"), F.sum("price").alias("price"))
+    )
+    mean = F.sum("price").cast("double") / F.sum("n")
+    everything = buyers.where("dimension is null").select(mean).scalar()
+    buyers = buyers.where("dimension is not null")
+    segments = buyers.groupBy("dimension", "segment").agg(F.sum("n").alias("lines"), F.count("*").alias("buyers"), mean.alias("avg_price"))
+    off = F.col("price").cast("double") - F.col("avg_price") * F.col("n")
+    spread = buyers.join(segments, ["dimension", "segment"]).groupBy("dimension", "segment", "lines", "buyers", "avg_price").agg(F.sum(off * off).alias("d"))
+    error = F.sqrt(F.try_divide(F.col("d") * F.col("buyers"), F.col("buyers") - 1)) / F.col("lines")
+    ranged = spread.withColumn("std_error", error).withColumn("low", F.col("avg_price") - 1.96 * error).withColumn("high", F.col("avg_price") + 1.96 * error)
+    differs = (everything < F.col("low")) | (everything > F.col("high"))
+    return ranged.select("dimension", "segment", "lines", "buyers", "avg_price", "std_error", "low", "high", differs.alias("differs"))
+
+
 def product_price_summary(clean_tx: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: lines, units, revenue, price spread, listings and its one category."""
     lines = clean_tx.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import BAND_EDGES, mean_of, orders_count, per_unit, ratio_pct, rounded, snap, units_sum
+from ..functions import BAND_EDGES, dec, mean_of, orders_count, per_unit, ratio_pct, rounded, snap, units_sum
 from ..session import cut_lineage
 from .common import dense_rank_desc, join_per_key, share_within, with_band
 from .sensitivity import BANDED_CTE_SQL
@@ -109,6 +109,29 @@ def product_price_changes(daily_prices: DataFrame) -> DataFrame:
     )
 
 
+def promotion_uplift(clean_tx: DataFrame, min_discount: float = 0.1) -> DataFrame:
+    """Per product, daily units and revenue on days of lowered price against its other selling days.
+
+    A day's price is the median of its lines, the usual price the median of all days. A
+    promotion day is cheaper than that by ``min_discount`` or more. Products without days of
+    both kinds are left out. Medians of cent prices have four decimals at most.
+    """
+    days = _dated(clean_tx).where("product_id is not null").groupBy("product_id", day_of().alias("day")).agg(
+        F.percentile(F.col("price"), 0.5).cast("decimal(12,4)").alias("price"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    usual = F.percentile(F.col("price"), 0.5).over(Window.partitionBy("product_id")).cast("decimal(12,4)")
+    days = days.withColumn("usual_price", usual).withColumn("is_promo", F.col("price") <= F.col("usual_price") * (1 - dec(min_discount)))
+    sides = {"promo": F.col("is_promo"), "regular": ~F.col("is_promo")}
+    sums = days.groupBy("product_id", "usual_price").agg(
+        *[F.count_if(side).alias(f"{name}_days") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.col(c))).cast("double").alias(f"{name}_{c}") for c in ("units", "revenue") for name, side in sides.items()],
+    )
+    daily = {f"{name}_daily_{c}": F.col(f"{name}_{c}") / F.col(f"{name}_days") for c in ("units", "revenue") for name in sides}
+    both = sums.where("promo_days > 0 and regular_days > 0").withColumns(daily)
+    change = [(100 * (F.try_divide(F.col(f"promo_daily_{c}"), F.col(f"regular_daily_{c}")) - 1)).alias(f"{c}_change_pct") for c in ("units", "revenue")]
+    return both.select("product_id", "usual_price", "promo_days", "regular_days", *daily, *change)
+
+
 def monthly_state_revenue_rank(master: DataFrame) -> DataFrame:
     agg = _dated(master).where(F.col("state").isNotNull()).groupBy(month_of().alias("month"), "state").agg(
         orders_count().alias("orders"), units_sum().alias("units"), F.sum("revenue").alias("revenue")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, audit, context, models, orders, planning, segments, sensitivity, staging, temporal
+from ..operators import approx, audit, context, models, orders, planning, segments, sensitivity, similarity, staging, temporal
 from ..sources import read_inputs, read_one
 from ..streaming import lines, reports
 from . import refresh
@@ -154,6 +154,7 @@ persona_band_units_wide = _segment_job(segments.persona_band_units_wide)
 persona_demand_curve = _segment_job(segments.persona_demand_curve)
 persona_tier_price_recommendation = _segment_job(segments.persona_tier_price_recommendation)
 pack_size_unit_price = _segment_job(segments.pack_size_unit_price)
+segment_price_confidence = _segment_job(segments.segment_price_confidence)
 price_band_switching = _segment_job(orders.price_band_switching)
 
 
@@ -161,6 +162,10 @@ def product_bundle_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.product_bundle_pairs(_clean(spark, source_dir))
 
 
+def comparable_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similarity.comparable_products(_clean(spark, source_dir), read_one(spark, source_dir, "product_metadata"))
+
+
 def competitor_tier_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.competitor_tier_position(
         _master(spark, source_dir), read_one(spark, source_dir, "competitor_pricing")
@@ -195,6 +200,10 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return temporal.product_price_changes(temporal.product_daily_prices(_clean(spark, source_dir)))
 
 
+def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.promotion_uplift(_clean(spark, source_dir))
+
+
 def price_sigma_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return temporal.price_sigma_outliers(read_one(spark, source_dir, "purchases"))
 
@@ -212,6 +221,17 @@ def master_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.master_reconciliation(i.purchases, i.consumer_insights, i.geography_occasion, i.product_metadata)
 
 
+def persona_double_counting(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = read_inputs(spark, source_dir)
+    return audit.persona_double_counting(i.purchases, i.consumer_insights, staging.master_from_inputs(i))
+
+
+def label_alias_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = read_inputs(spark, source_dir)
+    labels = similarity.label_counts(i.purchases, i.consumer_insights, i.geography_occasion, i.product_metadata)
+    return similarity.label_alias_suggestions(labels)
+
+
 def orphan_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     i = read_inputs(spark, source_dir)
     flagged = audit.master_with_match_flags(
