@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 
 from ..functions import band_id, claim_tags, mean_of, orders_count, ratio_pct, units_sum
 
+SPLIT_ROWS = 1_000_000  # lines of one key that a task joins
+
 
 def with_band(master: DataFrame, edges: Sequence | None = None) -> DataFrame:
     """Master rows with their price band number as ``band_id``."""
     return master.withColumn("band_id", band_id("price") if edges is None else band_id("price", edges))
 
 
-def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", salts: int = 16) -> DataFrame:
+def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``per_key``, which has one row per ``key``, to ``lines``.
 
-    Each key's lines go to ``salts`` tasks by a hash of ``spread_by`` and ``per_key``
-    is repeated for each, so a key with a large share of all lines is split.
+    A key with more than ``SPLIT_ROWS`` lines gets a task for each so many of them: its
+    lines are dealt by a hash of ``spread_by`` and its row of ``per_key`` is repeated. The
+    table of such keys has at most one row per ``SPLIT_ROWS`` lines and is broadcast.
     """
-    salted = lines.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    parts = F.ceil(F.count("*") / SPLIT_ROWS).cast("int").alias("_parts")
+    large = F.broadcast(lines.groupBy(key).agg(parts).where("_parts > 1"))
+    own = F.coalesce("_parts", F.lit(1))
+    salted = lines.join(large, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own).cast("int"))
+    repeated = per_key.join(large, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), own - 1)))
+    return salted.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
 
 
 def claim_totals(master: DataFrame, keys: Sequence[str] = (), sep: str = ",") -> DataFrame:

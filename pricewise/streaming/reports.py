@@ -127,28 +127,31 @@ def run_incremental_report(
     work_dir: str | None = None,
     source_dir: str | None = None,
 ) -> DataFrame:
-    """Run every running-total query over all available input, keeping ``report`` current.
+    """Run every running-total query over all available input, then bring ``report`` up to date.
 
-    ``work_dir`` holds the checkpoints and tables; pass the same folder again
-    to resume after a stop. The report is rebuilt from the merged totals after
-    each micro-batch once every total table exists, and once more at the end.
+    ``work_dir`` holds the checkpoints and tables; pass the same folder again to resume
+    after a stop. Each total is a query of its own, and lines may arrive while one runs. So
+    the totals take turns until all others have found nothing new since the last lines
+    were read. Only then is the report published, from totals of the same lines.
     """
     work_dir = work_dir or new_work_dir(spark, report)
     store = TableStore(spark, f"{work_dir}/tables")
 
-    def refresh() -> None:
-        parts = {t.name: store.read_or_none(t.name) for t in totals}
-        if all(p is not None for p in parts.values()):
-            store.publish(report, finalize(parts))
+    def read_available(lookups: Lookups | None) -> None:
+        turn = unchanged = 0
+        while turn < len(totals) or unchanged < len(totals) - 1:
+            t, batches = totals[turn % len(totals)], []
+            run_available(t.start(source(lookups), store, f"{work_dir}/checkpoints/{t.name}", lambda seen=batches: seen.append(t.name)))
+            turn, unchanged = turn + 1, 0 if batches else unchanged + 1
 
     if source_dir is None:
-        for t in totals:
-            run_available(t.start(source(None), store, f"{work_dir}/checkpoints/{t.name}", refresh))
+        read_available(None)
     else:
         with static_lookups(spark, source_dir) as lookups:
-            for t in totals:
-                run_available(t.start(source(lookups), store, f"{work_dir}/checkpoints/{t.name}", refresh))
-    refresh()
+            read_available(lookups)
+    parts = {t.name: store.read_or_none(t.name) for t in totals}
+    if all(p is not None for p in parts.values()):
+        store.publish(report, finalize(parts))
     return store.read(report)
 
 

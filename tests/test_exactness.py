@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewise.functions import parse_cents
-from pricewise.operators import models, planning, staging, temporal
+from pricewise.operators import common, models, planning, staging, temporal
 from pricewise.sources import read_inputs
 from pricewise.sources.readers import MissingColumnsError, read_input
 
@@ -79,7 +79,8 @@ def test_staged_views(spark, sf_dir):
         assert spark.table(name).limit(1).count() == 1
 
 
-def test_a_hot_product_is_split(spark):
+def test_a_hot_product_is_split(spark, monkeypatch):
+    monkeypatch.setattr(common, "SPLIT_ROWS", 500)
     lines = spark.range(4000).selectExpr("id AS order_id", "IF(id % 10 = 0, id, 1) AS product_id", "CAST(1 + id % 3 AS DECIMAL(18,6)) AS price")
     lines = lines.union(spark.sql("SELECT -1L, 1L, CAST(150 AS DECIMAL(18,6))"))
     kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}

@@ -69,6 +69,23 @@ def test_restart_equals_batch(spark, odd_dir, name):
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected))
 
 
+def test_lines_that_arrive_between_two_totals_are_in_both(spark, odd_dir, monkeypatch):
+    folder, slices = stream_fixture(odd_dir, "purchases")
+    _write_part(slices[0], f"{folder}/purchases.parquet", 0)
+    late, wait = list(enumerate(slices))[1:], reports.run_available
+
+    def wait_and_add_file(query):
+        wait(query)
+        if late:
+            index, part = late.pop(0)
+            _write_part(part, f"{folder}/purchases.parquet", index)
+
+    monkeypatch.setattr(reports, "run_available", wait_and_add_file)
+    found = reports.streaming_demand_by_price_band(spark, folder, tempfile.mkdtemp(prefix="pricewise-work-"))
+    assert not late
+    assert_same_rows(rows_of_spark(found), rows_of_spark(jobs.demand_by_price_band(spark, odd_dir)))
+
+
 def test_daily_band_units_equals_batch_aggregate(spark, odd_dir):
     from pyspark.sql import functions as F
 
