@@ -27,34 +27,52 @@ from .sensitivity import DROP_FLAG, demand_thresholds
 from .staging import competitor_price_parse
 
 
+def price_totals(master: DataFrame, *keys: str) -> DataFrame:
+    """``lines``, ``quantity`` and ``revenue`` per persona, ``keys`` and price, computed once.
+
+    Reports that only sum quantity or revenue by price read this table like master.
+    """
+    return cut_lineage(
+        master.groupBy("persona", *keys, "price").agg(
+            F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+        )
+    )
+
+
+def mean_price():
+    """Exact mean price of the lines behind ``price_totals``, 2 decimals."""
+    return rounded(F.try_divide(F.sum(F.col("price") * F.col("lines")).cast("decimal(20,2)"), F.sum("lines")), 2)
+
+
 def _predicted_units(price):
     return F.exp(F.col("intercept")) * F.pow(price, -F.col("elasticity"))
 
 
-def _curve(master: DataFrame, low: float, high: float, step: float) -> DataFrame:
-    fits = persona_price_elasticity(master).where(F.col("elasticity").isNotNull())
-    n = int(round((high - low) / step))
-    grid = fits.select(
-        "persona", "intercept", "elasticity", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("_i")
-    ).withColumn("candidate_price", F.round(F.lit(low) + F.col("_i") * F.lit(step), 2))
-    return grid.withColumn("_units", _predicted_units(F.col("candidate_price")))
+def revenue_index_curve(master: DataFrame, low: float = 1.0, high: float = 200.0, step: float = 1.0) -> DataFrame:
+    """Predicted units, revenue and revenue index (100 = today's mean price) per candidate price.
 
-
-def revenue_index_curve(master: DataFrame, low: float = 5.0, high: float = 200.0, step: float = 1.0) -> DataFrame:
-    """Predicted units, revenue and revenue index (100 = today's mean price) per candidate price."""
-    reference = master.select(F.avg(F.col("price").cast("double"))).scalar()
-    fits = persona_price_elasticity(master).where(F.col("elasticity").isNotNull())
+    ``lines_near`` is the number of lines sold within half a step of the price. Where it
+    is small, the index rests on the shape of the fitted curves alone.
+    """
+    totals = price_totals(master)
+    average = F.sum(F.col("price") * F.col("lines")).cast("double") / F.sum("lines")
+    reference = totals.select(average).scalar()
+    fits = persona_price_elasticity(totals).where("elasticity is not null")
     base = fits.select(F.sum(_predicted_units(reference) * reference)).scalar()
-    curve = _curve(master, low, high, step).groupBy("candidate_price").agg(
-        F.sum("_units").alias("predicted_units"),
-        F.sum(F.col("_units") * F.col("candidate_price")).alias("predicted_revenue"),
+    candidate = F.explode(F.sequence(F.lit(0), F.lit(int(round((high - low) / step)))))
+    grid = fits.select("intercept", "elasticity", candidate.alias("at"))
+    price = F.round(F.lit(low) + F.col("at") * F.lit(step), 2)
+    curve = grid.withColumn("candidate_price", price).withColumn("units", _predicted_units(F.col("candidate_price"))).groupBy("at", "candidate_price").agg(
+        F.sum("units").alias("predicted_units"), F.sum(F.col("units") * F.col("candidate_price")).alias("predicted_revenue")
     )
-    return curve.select(
+    near = totals.groupBy(F.floor((F.col("price").cast("double") - low) / step + 0.5).cast("int").alias("at")).agg(F.sum("lines").alias("lines_near"))
+    return curve.join(near, "at", "left").select(
         "candidate_price",
         "predicted_units",
         "predicted_revenue",
         (F.lit(100.0) * F.col("predicted_revenue") / base).alias("revenue_index"),
         F.round(reference, 2).alias("reference_price"),
+        F.coalesce("lines_near", F.lit(0)).alias("lines_near"),
     )
 
 
@@ -70,13 +88,12 @@ def launch_price_ladder(
     units and revenue, its revenue index against today's mean price, and whether
     it lies in such a band.
     """
-    mean = F.avg(F.col("price").cast("double"))
-    today = cut_lineage(master.groupBy("persona").agg(mean.alias("_mean"), F.count("*").alias("_n")))
-    reference = today.agg(F.sum(F.col("_mean") * F.col("_n")) / F.sum("_n")).first()[0]
+    totals = price_totals(master)
+    reference = totals.agg(F.sum(F.col("price") * F.col("lines")).cast("double") / F.sum("lines")).first()[0]
     # One curve per persona and at most one tier per edge: both fit in a row.
-    fitted = persona_price_elasticity(master).where(F.col("elasticity").isNotNull())
+    fitted = persona_price_elasticity(totals).where(F.col("elasticity").isNotNull())
     curves = [(r["intercept"], r["elasticity"]) for r in fitted.collect()]
-    flagged = demand_thresholds(master).where(F.col("threshold_flag") == F.lit(DROP_FLAG)).select("band_id").collect()
+    flagged = demand_thresholds(totals).where(F.col("threshold_flag") == F.lit(DROP_FLAG)).select("band_id").collect()
     cliff_bands = [r["band_id"] for r in flagged]
 
     def units_at(price):
@@ -116,23 +133,6 @@ def launch_price_ladder(
     )
 
 
-def price_totals(master: DataFrame, *keys: str) -> DataFrame:
-    """``lines``, ``quantity`` and ``revenue`` per persona, ``keys`` and price, computed once.
-
-    Reports that only sum quantity or revenue by price read this table like master.
-    """
-    return cut_lineage(
-        master.groupBy("persona", *keys, "price").agg(
-            F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
-        )
-    )
-
-
-def mean_price():
-    """Exact mean price of the lines behind ``price_totals``, 2 decimals."""
-    return rounded(F.try_divide(F.sum(F.col("price") * F.col("lines")).cast("decimal(20,2)"), F.sum("lines")), 2)
-
-
 def price_ranges(totals: DataFrame) -> DataFrame:
     """Per persona the mean price and the recommended range, over ``price_totals``."""
     stats = totals.groupBy("persona").agg(

@@ -207,8 +207,8 @@ def rolling_band_share(master: DataFrame, days: int = 28, bands: Sequence = BAND
     kept only for days that have sales; the result is bounded by the number
     of days times bands, whatever the line volume.
     """
-    daily = with_band(_dated(master), bands).groupBy(day_of().alias("_d"), "band_id").agg(
-        F.sum("quantity").alias("_u")
+    daily = cut_lineage(
+        with_band(_dated(master), bands).groupBy(day_of().alias("_d"), "band_id").agg(F.sum("quantity").alias("_u"))
     )
     sale_days = daily.select(F.col("_d").alias("day")).distinct()
     spread = daily.select(

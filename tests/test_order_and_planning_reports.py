@@ -371,3 +371,9 @@ def test_staged_views_report_what_they_hold(spark, source):
         assert view.schema == table.schema and report[name].column_names == table.columns
         assert report[name].row_count == table.count() == view.count()
         assert view.exceptAll(table).isEmpty()
+
+
+def test_revenue_curve_says_how_many_sales_support_it(master, rows):
+    curve = {r.candidate_price: r.lines_near for r in planning.revenue_index_curve(master).collect()}
+    near = Counter(math.floor(r.price + Decimal("0.5")) for r in rows)
+    assert curve == {float(price): near[price] for price in range(1, 201)}
