@@ -54,7 +54,9 @@ def lines(spark, source):
 
 @pytest.fixture(scope="module")
 def master(spark, source):
-    return jobs._master(spark, source).cache()
+    table = jobs._master(spark, source).cache()
+    yield table
+    table.unpersist()
 
 
 @pytest.fixture(scope="module")

@@ -31,7 +31,9 @@ def lines(inputs):
 
 @pytest.fixture(scope="module")
 def master(inputs):
-    return staging.master_from_inputs(inputs).cache()
+    table = staging.master_from_inputs(inputs).cache()
+    yield table
+    table.unpersist()
 
 
 @pytest.mark.parametrize("least", [0.5, 0.3, 1.0])
