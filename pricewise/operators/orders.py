@@ -85,6 +85,7 @@ def price_band_switching(master: DataFrame, bands: Sequence = BAND_EDGES) -> Dat
     orders = orders.where("_time is not null").select(
         *buyer, F.to_date("_time").alias("_day"), F.struct("_time", "order_id").alias("_at"), sum(passed, F.lit(1)).alias("to_band")
     )
+    orders = cut_lineage(orders)  # read for each day's orders and again for its first and last ones
     in_day = Window.partitionBy(*buyer, "_day").orderBy("_at")
     followed = orders.withColumn("from_band", F.lag("to_band").over(in_day))
     days = followed.groupBy(*buyer, "_day").agg(F.min_by("to_band", "_at").alias("to_band"), F.max_by("to_band", "_at").alias("_last"))
