@@ -25,11 +25,20 @@ def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, spread_by: Sequ
     table of such keys has at most one row per ``SPLIT_ROWS`` lines and is broadcast.
     """
     parts = F.ceil(F.count("*") / SPLIT_ROWS).cast("int").alias("_parts")
-    large = F.broadcast(lines.groupBy(key).agg(parts).where("_parts > 1"))
-    own = F.coalesce("_parts", F.lit(1))
-    salted = lines.join(large, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own).cast("int"))
-    repeated = per_key.join(large, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), own - 1)))
-    return salted.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
+    large = lines.groupBy(key).agg(parts).where("_parts > 1")
+    return dealt(lines, large, key, spread_by).join(repeated(per_key, large, key), [key, "_salt"], how).drop("_salt")
+
+
+def dealt(lines: DataFrame, large: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """``lines`` with the part of their key they belong to as ``_salt``; ``large`` has the ``_parts`` of keys with several."""
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_parts", F.lit(1))).cast("int")
+    return lines.join(F.broadcast(large), key, "left").withColumn("_salt", salt).drop("_parts")
+
+
+def repeated(lookup: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """``lookup`` with each row once for every part of its key, numbered as ``_salt``."""
+    salts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    return lookup.join(F.broadcast(large), key, "left").withColumn("_salt", F.explode(salts)).drop("_parts")
 
 
 def claim_totals(master: DataFrame, keys: Sequence[str] = (), sep: str = ",") -> DataFrame:

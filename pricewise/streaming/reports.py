@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dec, long_label, ratio_pct, rounded, whole_rounded
 from ..operators import staging
-from ..operators.common import dense_rank_desc, share_within, with_band
+from ..operators.common import SPLIT_ROWS, dealt, dense_rank_desc, repeated, share_within, with_band
 from ..operators.context import competitor_tier
 from ..operators.temporal import day_of
 from ..plans.tables import TableStore
@@ -30,13 +30,43 @@ from .sources import stream_input
 from .state import RunningTotals, new_work_dir, run_available
 
 
+LEAST_SHARE = 1000  # a key with more than one in so many lines is split
+TRACKED_KEYS = 10 * LEAST_SHARE
+SPREAD_BY = ["order_id", "user_id", "product_id", "timestamp", "price"]
+
+
 @dataclass(frozen=True)
 class Lookups:
-    """The cleaned lookup tables a stream of lines is enriched with."""
+    """The cleaned lookup tables a stream of lines is enriched with.
+
+    Shoppers and geography hold the rows of ``large_users`` and ``large_orders`` once for each part of their lines.
+    """
 
     shoppers: DataFrame
     geography: DataFrame
     products: DataFrame
+    large_users: DataFrame
+    large_orders: DataFrame
+
+
+def large_keys(lines: DataFrame, keys: Sequence[str], split_rows: int = SPLIT_ROWS) -> list[DataFrame]:
+    """For each of ``keys`` a table of its values with very many lines: the value and its number of ``_parts``.
+
+    One pass with a sketch of bounded size finds every value with more than one in
+    ``LEAST_SHARE`` lines, so each table has at most that many rows. A part has about
+    that share of the lines, or ``split_rows`` if that is more.
+    """
+    top = [F.expr(f"approx_top_k({key}, {LEAST_SHARE}, {TRACKED_KEYS})").alias(key) for key in keys]
+    found = lines.agg(F.count("*").alias("lines"), *top).first()
+    size = max(split_rows, found["lines"] // LEAST_SHARE)
+    spark = lines.sparkSession
+    return [
+        spark.createDataFrame(
+            [(r["item"], -(-r["count"] // size)) for r in found[key] if r["item"] is not None and r["count"] > size],
+            f"{key} bigint, _parts int",
+        )
+        for key in keys
+    ]
 
 
 @contextmanager
@@ -48,44 +78,43 @@ def static_lookups(spark: SparkSession, source_dir: str) -> Iterator[Lookups]:
     re-clean and re-shuffle the shopper and geography tables. The catalogue
     is small and is broadcast by size. Partitions lost with an executor are
     recomputed from the source files.
+
+    Spark does not split large partitions in queries that keep state, so buyers and
+    orders with very many lines are found first and their lines dealt to several tasks.
     """
-    shoppers = (
-        staging.usable_consumers(read_one(spark, source_dir, "consumer_insights"))
-        .where(F.col("user_id").isNotNull())
-        .repartition("user_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    large_users, large_orders = large_keys(read_one(spark, source_dir, "purchases"), ["user_id", "order_id"])
+    shoppers = staging.usable_consumers(read_one(spark, source_dir, "consumer_insights")).where(F.col("user_id").isNotNull())
     geography = (
         staging.clean_geography(read_one(spark, source_dir, "geography_occasion"))
         .where(F.col("order_id").isNotNull())
-        .repartition("order_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("order_id", *staging.GEOGRAPHY_COLUMNS)
+    )
+    products = (
+        staging.clean_products(read_one(spark, source_dir, "product_metadata"))
+        .where(F.col("product_id").isNotNull())
+        .select("product_id", *staging.PRODUCT_COLUMNS)
     )
-    products = staging.clean_products(read_one(spark, source_dir, "product_metadata"))
+    shoppers = repeated(shoppers, large_users, "user_id").repartition("user_id", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
+    geography = repeated(geography, large_orders, "order_id").repartition("order_id", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield Lookups(shoppers, geography, products)
+        yield Lookups(shoppers, geography, products, large_users, large_orders)
     finally:
         shoppers.unpersist()
         geography.unpersist()
 
 
 def master_stream(
-    spark: SparkSession,
-    source_dir: str,
-    max_files_per_trigger: int | None = None,
-    lookups: Lookups | None = None,
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None, lookups: Lookups
 ) -> DataFrame:
     """Master built from purchases read as a stream, joined to static lookups."""
-    lines = stream_input(spark, source_dir, "purchases", max_files_per_trigger)
-    if lookups is None:
-        lookups = Lookups(
-            read_one(spark, source_dir, "consumer_insights"),
-            staging.clean_geography(read_one(spark, source_dir, "geography_occasion")),
-            staging.clean_products(read_one(spark, source_dir, "product_metadata")),
-        )
-    return staging.build_master(
-        staging.clean_transactions(lines), lookups.shoppers, lookups.geography, lookups.products
-    )
+    lines = staging.clean_transactions(stream_input(spark, source_dir, "purchases", max_files_per_trigger))
+    lines = dealt(lines, lookups.large_users, "user_id", SPREAD_BY)
+    lines = lines.join(lookups.shoppers, ["user_id", "_salt"]).drop("_salt")
+    # Lines without an order match nothing, wherever they are, so they are dealt to all tasks.
+    anywhere = F.when(F.col("order_id").isNull(), F.hash(*SPREAD_BY)).otherwise(F.col("_salt"))
+    lines = dealt(lines, lookups.large_orders, "order_id", SPREAD_BY).withColumn("_salt", anywhere)
+    lines = lines.join(lookups.geography, ["order_id", "_salt"], "left").drop("_salt")
+    return lines.join(lookups.products, "product_id", "left").select(*staging.MASTER_COLUMNS)
 
 
 def _sums(keys: Sequence[str], extra: Sequence = ()) -> Callable[[DataFrame], DataFrame]:

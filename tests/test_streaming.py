@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,6 +87,25 @@ def test_lines_that_arrive_between_two_totals_are_in_both(spark, odd_dir, monkey
     assert_same_rows(rows_of_spark(found), rows_of_spark(jobs.demand_by_price_band(spark, odd_dir)))
 
 
+def test_lines_of_large_buyers_and_orders_are_dealt_to_several_tasks(spark, odd_dir, monkeypatch):
+    split = partial(reports.large_keys, split_rows=2)
+    monkeypatch.setattr(reports, "large_keys", split)
+    found = lines.master_stream_refresh(spark, odd_dir)
+    assert_same_rows(rows_of_spark(found), rows_of_spark(jobs.build_master(spark, odd_dir)))
+
+
+def test_large_keys_have_a_part_for_each_so_many_lines(spark):
+    rows = [(1, 5)] * 7 + [(2, None)] * 4 + [(None, 6)] * 9 + [(3, 5)] * 3
+    users, orders = reports.large_keys(spark.createDataFrame(rows, "user_id bigint, order_id bigint"), ["user_id", "order_id"], 3)
+    assert sorted(map(tuple, users.collect())) == [(1, 3), (2, 2)]
+    assert sorted(map(tuple, orders.collect())) == [(5, 4), (6, 3)]
+
+
+def test_no_lines_have_no_large_keys(spark):
+    (large,) = reports.large_keys(spark.createDataFrame([], "user_id bigint"), ["user_id"])
+    assert large.isEmpty()
+
+
 def test_daily_band_units_equals_batch_aggregate(spark, odd_dir):
     from pyspark.sql import functions as F
 
