@@ -10,6 +10,9 @@ with. That connects most copies of one text. Groups that share a band but still
 several components are compared block by block inside the tasks, which return
 only the links that join components, so a large group of copies never becomes
 all of its pairs. Links are confirmed on the full sets.
+
+Texts that share boilerplate crowd into the same bands without being alike. Those of
+crowded buckets are first dealt again by keys of more minima each, which tell them apart.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ DEVIATIONS = 5
 PAIRS_PER_TASK = 1000
 BLOCK = 512
 VOLUME = 2_000_000
+CROWDED = 8  # blocks from which on a bucket is split by wide keys
+WIDE_KEYS = 256
 
 
 def bands_for(percent: int, rows: int = ROWS, miss: float = MISS) -> int:
@@ -173,6 +178,74 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
     )
 
 
+def wide_rows(percent: int, keys: int = WIDE_KEYS, miss: float = MISS) -> int:
+    """The most minima a key can have for a pair of ``percent`` similarity to share one of ``keys`` keys but for a chance of ``miss``."""
+    total, share = bands_for(percent) * ROWS, percent / 100
+    if percent >= 100:
+        return total
+    equal = np.arange(total + 1)
+    ways = np.array([math.lgamma(total + 1) - math.lgamma(m + 1) - math.lgamma(total - m + 1) for m in equal])
+    chance = np.exp(ways + equal * math.log(share) + (total - equal) * math.log1p(-share))
+    held, rows = np.ones(total + 1), 0  # chance that all minima of a key are among the equal ones
+    while rows < total:
+        held = held * np.maximum(equal - rows, 0) / (total - rows)
+        if chance @ (1 - held) ** keys > miss:
+            break
+        rows += 1
+    return rows
+
+
+def _wide_keys(nodes: DataFrame, percent: int, rows: int) -> DataFrame:
+    """``nodes`` (``node``, ``component``, ``n_shingles``, ``minima``) once for each wide key, as ``bucket``, that others share."""
+    total = bands_for(percent) * ROWS
+    rng = np.random.default_rng(21)
+    per_deal = total // rows
+    deals = [rng.permutation(total)[: per_deal * rows].reshape(per_deal, rows) for _ in range(-(-WIDE_KEYS // per_deal))]
+    chosen = np.concatenate(deals)[:WIDE_KEYS]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), np.uint8).reshape(-1, total).T.astype(np.uint64)
+            keys = np.repeat(np.arange(len(chosen), dtype=np.uint64)[:, None], batch.num_rows, axis=1)
+            for column in chosen.T:
+                keys = combine(keys, minima[column])
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(chosen))
+            buckets = pa.ListArray.from_arrays(offsets, pa.array(keys.T.reshape(-1).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("node", "component", "n_shingles")), buckets], ["node", "component", "n_shingles", "buckets"])
+
+    keyed = nodes.select("node", "component", "n_shingles", "minima").mapInArrow(
+        run, "node bigint, component bigint, n_shingles bigint, buckets array<bigint>"
+    )
+    return _apart(stored(keyed.select(F.explode("buckets").alias("bucket"), "node", "component", "n_shingles")))
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components."""
+    ends = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return join_spread(members, ends.filter("low < high").select("bucket"), "bucket", "node")
+
+
+def _blocks() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / VOLUME)).cast("int").alias("blocks")
+
+
+def _split_crowded(members: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
+    """``members`` with the nodes of crowded buckets in buckets of wide keys instead.
+
+    A pair that reaches ``percent`` and is in a crowded bucket shares a wide key as surely
+    as it shares a band. At a ``percent`` so low that wide keys could have no more minima
+    than a band, buckets stay as they are.
+    """
+    rows = wide_rows(percent)
+    crowded = stored(members.groupBy("bucket").agg(_blocks()).filter(F.col("blocks") > CROWDED))
+    if rows <= ROWS or crowded.isEmpty():
+        return members
+    marked = stored(join_spread(members, crowded, "bucket", "node", "left"))
+    nodes = marked.filter("blocks is not null").select("node", "component", "n_shingles").distinct()
+    wide = _wide_keys(nodes.join(minima.select("node", "minima"), "node"), percent, rows)
+    return stored(marked.filter("blocks is null").drop("blocks").unionByName(wide))
+
+
 def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of one bucket but different components, enough of them to join all that belong together.
 
@@ -204,8 +277,7 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
 
-    load = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / VOLUME)
-    sizes = members.groupBy("bucket").agg(F.ceil(load).cast("int").alias("blocks"))
+    sizes = members.groupBy("bucket").agg(_blocks())
     dealt = join_spread(members, sizes, "bucket", "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
@@ -227,8 +299,8 @@ def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Data
     found = connected_components(links)
     rows = join_spread(members, found, "node", "bucket", "left", size=2 * links.count())
     rows = rows.select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    apart = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = stored(join_spread(rows, apart.select("bucket"), "bucket", "node").join(minima.select("node", "n_shingles"), "node"))
+    left = stored(_apart(rows).join(minima.select("node", "n_shingles"), "node"))
+    left = _split_crowded(left, minima, percent)
     sets = _sets_of(docs, words, stored(minima.join(left, "node", "left_semi").select("row")))
     sets = sets.join(minima.select("node", "minima"), "node")
     return connected_components(links.unionByName(_compare_blocks(left, sets, percent)))

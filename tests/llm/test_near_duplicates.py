@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pricewise.llm import near_duplicates as near_duplicates_module
 from pricewise.llm.components import connected_components
 from pricewise.llm.near_duplicates import ROWS, _compare_blocks, bands_for, drop_near_duplicates, near_duplicates
 
@@ -82,6 +85,43 @@ def test_pair_is_compared_though_short_minima_agree_in_an_earlier_band(spark):
     assert [tuple(r) for r in _compare_blocks(members, sets, 85).collect()] == [(2, 1)]
 
 
+@pytest.mark.parametrize("percent", [80, 85, 95])
+def test_pairs_share_a_wide_key(percent):
+    rng = np.random.default_rng(4)
+    total, keys = bands_for(percent) * ROWS, 32
+    rows = near_duplicates_module.wide_rows(percent, keys, 0.01)
+    assert near_duplicates_module.wide_rows(percent) > ROWS
+    equal = rng.random((20000, total)) < percent / 100
+    deals = np.concatenate([rng.permutation(total)[: total // rows * rows].reshape(-1, rows) for _ in range(keys)])[:keys]
+    assert np.any([equal[:, key].all(axis=1) for key in deals], axis=0).mean() > 0.985
+
+
+def test_texts_that_share_boilerplate_are_told_apart(spark, monkeypatch):
+    # Invented texts: all share a long passage, and a few of them are edited copies of each other.
+    rng = random.Random(5)
+    passage = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(300):
+        own = [f"x{rng.randrange(10**6)}" for _ in range(70)]
+        rows.append((i, " ".join(passage + own)))
+        if i % 10 == 0:
+            own[rng.randrange(70)] = "edited"
+            rows.append((1000 + i, " ".join(passage + own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 4)
+    largest, split = [], near_duplicates_module._split_crowded
+
+    def counted(members, minima, percent):
+        found = split(members, minima, percent)
+        largest.append([df.groupBy("bucket").count().agg(F.max("count")).first()[0] for df in (members, found)])
+        return found
+
+    monkeypatch.setattr(near_duplicates_module, "_split_crowded", counted)
+    assert rows_of(near_duplicates(docs, 3, 85)) == plain_groups(rows, 3, 85)
+    ((before, after),) = largest
+    assert before > 4 * near_duplicates_module.CROWDED >= after
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
