@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from ..functions import claim_tags, rounded
 from ..session import cut_lineage
+from .common import dealt, repeated
 from .staging import clean_geography, clean_products
 
+COMMON_TAGS = 63  # tags kept as bits of a bigint
+TAG_PRODUCTS = 2_000  # products of one tag that a task compares with all others of the tag
+
 
 def product_tags(products: DataFrame) -> DataFrame:
     """``product_id``, ``tag`` for every claim and ingredient of a product, over all its listings; case doesn't matter."""
@@ -26,38 +30,62 @@ def product_tags(products: DataFrame) -> DataFrame:
     return products.where("product_id is not null").select("product_id", tags.alias("tag")).distinct()
 
 
+def packed_tags(products: DataFrame) -> DataFrame:
+    """A row per product and ``tag``, with all tags of the product in a form that is quick to compare.
+
+    The commonest tags are ``bits`` of a number and the ``others`` stay texts; ``size`` is
+    how many the product has. ``place`` counts them from the rarest, and ``bits_before``
+    and ``others_before`` are those rarer than ``tag``.
+    """
+    tags = product_tags(products)
+    uses = cut_lineage(tags.groupBy("tag").agg(F.count("*").alias("uses")))
+    commonest = uses.orderBy(F.desc("uses"), F.desc("tag")).limit(COMMON_TAGS)
+    bit = commonest.agg(F.reverse(F.sort_array(F.collect_list(F.struct("uses", "tag")))).alias("tags")).select(F.posexplode("tags.tag").alias("bit", "tag"))
+    ranked = tags.join(uses.join(bit, "tag", "left"), "tag")
+    sets = ranked.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("uses", "tag", "bit"))).alias("tags"))
+
+    def bits(tags: Column) -> Column:
+        return F.aggregate(tags, F.lit(0).cast("bigint"), lambda found, t: found.bitwiseOR(F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), t["bit"]), F.lit(0))))
+
+    def others(tags: Column) -> Column:
+        return F.transform(F.filter(tags, lambda t: t["bit"].isNull()), lambda t: t["tag"])
+
+    packed = sets.select("product_id", F.size("tags").alias("size"), bits(F.col("tags")).alias("bits"), others(F.col("tags")).alias("others"), "tags")
+    each = packed.select("product_id", "size", "bits", "others", "tags", F.posexplode("tags.tag").alias("place", "tag"))
+    before = F.slice("tags", F.lit(1), F.col("place"))
+    return each.select("product_id", "size", "bits", "others", "place", "tag", bits(before).alias("bits_before"), others(before).alias("others_before"))
+
+
 def comparable_products(lines: DataFrame, products: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Pairs of products that share at least ``min_similarity`` of their claims and ingredients, and the gap between their prices.
 
     Two sets that similar share one of their rarest tags: if each leaves out as many of
     its commonest ones as it must share, less one, they still meet. So only rare tags are
-    joined on, once for each distinct set of tags.
+    joined on, and a pair is taken at the rarest tag that it shares. The products of a tag
+    are dealt to several tasks, as all products may share few tags.
     """
-    tags = product_tags(products)
-    common = tags.groupBy("tag").agg(F.count("*").alias("uses"))
-    tagged = tags.join(common, "tag").groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("uses", "tag"))).alias("tags"))
-    owners = cut_lineage(tagged.select("product_id", F.col("tags.tag").alias("tags")))
-    sets = owners.select("tags").distinct()
-    needed = F.ceil(F.size("tags") * F.lit(min_similarity) - 1e-9)
-    met = sets.select("tags", F.explode(F.slice("tags", F.lit(1), (F.size("tags") - needed + 1).cast("int"))).alias("tag"))
-    pairs = met.withColumnRenamed("tags", "tags_a").join(met.withColumnRenamed("tags", "tags_b"), "tag").select("tags_a", "tags_b").distinct()
-    shared = F.size(F.array_intersect("tags_a", "tags_b")).cast("bigint")
-    pairs = pairs.withColumn("shared_tags", shared).withColumn("similarity", F.col("shared_tags") / (F.size("tags_a") + F.size("tags_b") - F.col("shared_tags")))
-    pairs = pairs.where(F.col("similarity") >= min_similarity)
-    for x in "ab":
-        pairs = pairs.join(owners.select(F.col("product_id").alias(f"product_{x}"), F.col("tags").alias(f"tags_{x}")), f"tags_{x}")
-    pairs = pairs.where("product_a < product_b")
-
     prices = lines.groupBy("product_id").agg(F.sum("price").cast("decimal(20,2)").alias("price"), F.count("*").cast("decimal(12,0)").alias("lines"))
-    for x in "ab":
-        pairs = pairs.join(prices.select(F.col("product_id").alias(f"product_{x}"), F.col("price").alias(f"price_{x}"), F.col("lines").alias(f"lines_{x}")), f"product_{x}", "left")
-    ratio = F.try_divide((100 * F.col("price_b") * F.col("lines_a")).cast("decimal(28,2)"), (F.col("price_a") * F.col("lines_b")).cast("decimal(26,2)"))
+    needed = F.ceil(F.col("size") * F.lit(min_similarity) - 1e-9)
+    met = cut_lineage(packed_tags(products).where(F.col("place") <= F.col("size") - needed).join(prices, "product_id", "left"))
+    large = met.groupBy("tag").agg(F.ceil(F.count("*") / TAG_PRODUCTS).cast("int").alias("_parts")).where("_parts > 1")
+    tasks = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a = dealt(met, large, "tag", ["product_id"]).repartition(tasks, "tag", "_salt").alias("a")
+    b = repeated(met, large, "tag").repartition(tasks, "tag", "_salt").alias("b")
+
+    both = F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits")))
+    some = (F.size("a.others") > 0) & (F.size("b.others") > 0)
+    shared = both + F.when(some, F.size(F.array_intersect("a.others", "b.others"))).otherwise(0)
+    similarity = shared / (F.col("a.size") + F.col("b.size") - shared)
+    met_before = (F.col("a.bits_before").bitwiseAND(F.col("b.bits_before")) != 0) | F.arrays_overlap("a.others_before", "b.others_before")
+    same_tag = (F.col("a.tag") == F.col("b.tag")) & (F.col("a._salt") == F.col("b._salt"))
+    pairs = a.join(b.hint("shuffle_hash"), same_tag & (F.col("a.product_id") < F.col("b.product_id")) & ~met_before & (similarity >= min_similarity))
+    ratio = F.try_divide((100 * F.col("b.price") * F.col("a.lines")).cast("decimal(28,2)"), (F.col("a.price") * F.col("b.lines")).cast("decimal(26,2)"))
     return pairs.select(
-        "product_a",
-        "product_b",
-        "shared_tags",
-        "similarity",
-        *[rounded(F.try_divide(F.col(f"price_{x}"), F.col(f"lines_{x}")), 2).alias(f"avg_price_{x}") for x in "ab"],
+        F.col("a.product_id").alias("product_a"),
+        F.col("b.product_id").alias("product_b"),
+        shared.cast("bigint").alias("shared_tags"),
+        similarity.alias("similarity"),
+        *[rounded(F.try_divide(F.col(f"{x}.price"), F.col(f"{x}.lines")), 2).alias(f"avg_price_{x}") for x in "ab"],
         rounded(ratio - 100, 1, 22).alias("price_gap_pct"),
     )
 

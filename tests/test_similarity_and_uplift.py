@@ -55,6 +55,20 @@ def test_comparable_products(inputs, lines, least):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_products_are_compared_where_they_meet(spark, sf_dir, monkeypatch):
+    """Pairs are joined once and not shuffled; tags kept as texts and tags dealt to several tasks give the same pairs."""
+    inputs = read_inputs(spark, sf_dir)
+    lines = staging.clean_transactions(inputs.purchases)
+    found = similarity.comparable_products(lines, inputs.product_metadata, 0.3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Join Inner")[0] and plan.count("Join Inner") == 1
+    expected = set(map(tuple, found.collect()))
+    monkeypatch.setattr(similarity, "COMMON_TAGS", 5)
+    monkeypatch.setattr(similarity, "TAG_PRODUCTS", 3)
+    again = similarity.comparable_products(lines, inputs.product_metadata, 0.3).collect()
+    assert len(again) == len(expected) > 0 and set(map(tuple, again)) == expected
+
+
 def alike(a: str, b: str) -> bool:
     if a == b or min(len(a), len(b)) < 4 or abs(len(a) - len(b)) > 1:
         return a == b
