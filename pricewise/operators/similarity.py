@@ -111,10 +111,13 @@ def label_alias_suggestions(labels: DataFrame) -> DataFrame:
     Labels that differ by a replaced letter are equal without it, and one with a letter
     more equals the other without it. So every label looks up its own text and its texts
     with one letter left out, and takes the commonest label found under any of them.
+
+    A long label has hundreds of such texts. So each is only a hash with the label's number,
+    in order of rank, and the labels are dealt evenly to tasks before they are written out.
     """
     core = F.regexp_replace(F.lower("label"), r"[^\p{L}\p{M}\p{N}]", "")
-    rank = F.struct((-F.col("label_rows")).alias("order"), F.col("label"))
-    labels = cut_lineage(labels.withColumn("core", core).where("core <> ''").withColumn("rank", rank))
+    ordered = labels.withColumn("core", core).where("core <> ''").orderBy(F.desc("label_rows"), "label")
+    labels = cut_lineage(ordered.withColumn("rank", F.monotonically_increasing_id()))
     size = F.char_length("core")
 
     def key(kind: str, at: Column | None = None) -> Column:
@@ -136,9 +139,12 @@ def label_alias_suggestions(labels: DataFrame) -> DataFrame:
             F.transform(letters, lambda at: key(without, at)),
             F.filter(whole, lambda k: k["kind"] == itself),
         )
-        return F.explode(F.transform(found, lambda k: F.xxhash64(k["kind"], k["at"], k["text"])))
-
-    first = labels.select("field", "rank", "label_rows", keys("longer", "shorter").alias("key")).groupBy("field", "key").agg(F.min("rank").alias("best"))
-    found = labels.select("field", "label", "label_rows", "rank", keys("shorter", "longer").alias("key")).join(first, ["field", "key"]).where("best < rank")
-    best = found.groupBy("field", "label", "label_rows").agg(F.min("best").alias("best"))
-    return best.select("field", "label", "label_rows", F.col("best.label").alias("suggested_label"), (-F.col("best.order")).alias("suggested_rows"))
+        return F.explode(F.transform(found, lambda k: F.xxhash64("field", k["kind"], k["at"], k["text"])))
+
+    tasks = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt_labels = labels.select("field", "core", "rank").repartition(tasks, "rank")
+    first = dealt_labels.select("rank", keys("longer", "shorter").alias("key")).groupBy("key").agg(F.min("rank").alias("best"))
+    found = dealt_labels.select("rank", keys("shorter", "longer").alias("key")).join(first.hint("merge"), "key").where("best < rank")
+    best = found.groupBy("rank").agg(F.min("best").alias("best"))
+    suggested = labels.select(F.col("rank").alias("best"), F.col("label").alias("suggested_label"), F.col("label_rows").alias("suggested_rows"))
+    return labels.join(best, "rank").join(suggested, "best").select("field", "label", "label_rows", "suggested_label", "suggested_rows")

@@ -111,6 +111,15 @@ def test_label_suggestions_for_odd_spellings(spark):
     assert {tuple(r) for r in found} == suggestions(rows)
 
 
+def test_label_suggestions_look_up_numbers(spark):
+    """The many keys of a long label carry its number, not its text, so they are aggregated without sorting whole labels."""
+    # Made-up labels.
+    rows = [("occasion", "gift hamper for hiking", 9), ("occasion", "gift hamper for hikin", 2), ("state", "gift hamper for hikingg", 1)]
+    found = similarity.label_alias_suggestions(spark.createDataFrame(rows, "field string, label string, label_rows long"))
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("occasion", "gift hamper for hikin", 2, "gift hamper for hiking", 9)]
+
+
 def test_double_counting(inputs, master):
     personas = defaultdict(set)
     for r in inputs.consumer_insights.collect():
