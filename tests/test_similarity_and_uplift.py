@@ -55,18 +55,19 @@ def test_comparable_products(inputs, lines, least):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
-def test_products_are_compared_where_they_meet(spark, sf_dir, monkeypatch):
+def test_products_are_compared_where_they_meet(spark, monkeypatch):
     """Pairs are joined once and not shuffled; tags kept as texts and tags dealt to several tasks give the same pairs."""
-    inputs = read_inputs(spark, sf_dir)
-    lines = staging.clean_transactions(inputs.purchases)
-    found = similarity.comparable_products(lines, inputs.product_metadata, 0.3)
+    sets = {k: {f"tag {j}" for j in range(9) if (k * 7 + 3) >> j & 1} for k in range(1, 70)}
+    products = spark.createDataFrame([(k, ",".join(tags), None) for k, tags in sets.items()], "product_id long, claims string, ingredient_tags string")
+    lines = spark.createDataFrame([(k, Decimal(k)) for k in sets], "product_id long, price decimal(10,2)")
+    found = similarity.comparable_products(lines, products)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan.split("Join Inner")[0] and plan.count("Join Inner") == 1
-    expected = set(map(tuple, found.collect()))
-    monkeypatch.setattr(similarity, "COMMON_TAGS", 5)
+    expected = [(a, b) for a, b in combinations(sets, 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])]
+    assert sorted((r.product_a, r.product_b) for r in found.collect()) == expected
+    monkeypatch.setattr(similarity, "COMMON_TAGS", 4)
     monkeypatch.setattr(similarity, "TAG_PRODUCTS", 3)
-    again = similarity.comparable_products(lines, inputs.product_metadata, 0.3).collect()
-    assert len(again) == len(expected) > 0 and set(map(tuple, again)) == expected
+    assert sorted((r.product_a, r.product_b) for r in similarity.comparable_products(lines, products).collect()) == expected
 
 
 def alike(a: str, b: str) -> bool:
