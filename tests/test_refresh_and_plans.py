@@ -107,6 +107,36 @@ def test_shuffle_joins_give_the_same_reports(spark, sf_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture(scope="module")
+def small_source(spark):
+    """Inputs made up for these tests: two orders of two lines each and a line without an order."""
+    folder = tempfile.mkdtemp(prefix="pricewise-small-")
+    tables = {
+        "purchases": "(1, 1, 1, 5, 1), (1, 1, 2, 6, 2), (2, 1, 1, 7, 3), (2, 1, 2, 25, 4), (null, 1, 1, 8, 5) t(order_id, user_id, product_id, price, quantity)",
+        "consumer_insights": "(1, 'casual', 'a', 'b', 'c', 'd') t(user_id, persona, trend_affinity, age_group, income_bracket, dietary_restriction)",
+        "geography_occasion": "(1, 'Ohio', 'Tier 1', 'gym'), (2, 'Ohio', 'Tier 1', 'gym') t(order_id, state, city_tier, occasion)",
+        "product_metadata": "(1, 'Bar', 'keto, vegan', 'oats', '60g'), (2, 'Bar', 'keto,keto', 'oats', '60g') t(product_id, category, claims, ingredient_tags, pack_size)",
+        "competitor_pricing": "(1, '9.99') t(competitor_product_id, price)",
+    }
+    for name, rows in tables.items():
+        more = ", timestamp_ntz'2025-01-01 10:00:00' as timestamp, 'web' as channel" if name == "purchases" else ""
+        spark.sql(f"select *{more} from values {rows}").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name, column, orders",
+    [
+        ("claim_demand_by_price_band", "order_count", [1, 2, 2]),
+    ],
+)
+def test_orders_are_counted_in_as_many_tasks_as_the_session_asks_for(spark, small_source, name, column, orders):
+    df = getattr(jobs, name)(spark, small_source)
+    assert sorted(r[column] for r in df.collect()) == orders
+    dealt = [line for line in _plan(df).split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning" in line and "order_id" in line]
+    assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0], dealt
+
+
 def test_command_line_lists_every_job():
     from pricewise.__main__ import report_names
 
