@@ -128,6 +128,7 @@ def small_source(spark):
     "name, column, orders",
     [
         ("claim_demand_by_price_band", "order_count", [1, 2, 2]),
+        ("category_demand_by_price_band", "order_count", [1, 2]),
         ("demand_by_price_band", "order_count", [1, 2]),
     ],
 )
