@@ -130,6 +130,7 @@ def small_source(spark):
         ("claim_demand_by_price_band", "order_count", [1, 2, 2]),
         ("category_demand_by_price_band", "order_count", [1, 2]),
         ("demand_by_price_band", "order_count", [1, 2]),
+        ("persona_price_sensitivity", "orders", [1, 2]),
     ],
 )
 def test_orders_are_counted_in_as_many_tasks_as_the_session_asks_for(spark, small_source, name, column, orders):
