@@ -131,6 +131,7 @@ def small_source(spark):
         ("category_demand_by_price_band", "order_count", [1, 2]),
         ("demand_by_price_band", "order_count", [1, 2]),
         ("persona_price_sensitivity", "orders", [1, 2]),
+        ("quantity_elasticity_proxy", "order_count", [1, 2]),
     ],
 )
 def test_orders_are_counted_in_as_many_tasks_as_the_session_asks_for(spark, small_source, name, column, orders):
