@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import context, sensitivity, staging
+from ..operators.common import by_order
 from ..sources import Inputs, read_inputs
 from .tables import RunStore, Fs, new_version
 
@@ -38,6 +40,9 @@ REPORTS: dict[str, Callable[[DataFrame, Inputs], DataFrame]] = {
     "persona_price_recommendation": lambda m, i: context.persona_price_recommendation(m),
 }
 
+# What the reports read of master.
+REPORT_COLUMNS = ("order_id", "product_id", "price", "quantity", "revenue", "persona", "state", "city_tier", "occasion", "claims")
+
 RESULT_SCHEMA = StructType([StructField("output", StringType()), StructField("rows", LongType())])
 
 
@@ -48,7 +53,8 @@ def run_refresh(
 
     Independent outputs (the three staged tables, then the reports over the
     written master) are submitted as concurrent Spark jobs, so the small
-    final stages of one report overlap with the scans of the next.
+    final stages of one report overlap with the scans of the next. The reports
+    share one shuffle of master by order, kept on disk until they are written.
     """
     store = store or RunStore(spark)
     run_id = new_version()
@@ -72,8 +78,12 @@ def run_refresh(
                 ),
             )
             written["build_master"] = master
-            futures = {name: pool.submit(store.write, run_id, name, report(master, inputs)) for name, report in REPORTS.items()}
-            written.update({name: f.result() for name, f in futures.items()})
+            lines = by_order(master.select(*REPORT_COLUMNS)).persist(StorageLevel.DISK_ONLY)
+            try:
+                futures = {name: pool.submit(store.write, run_id, name, report(lines, inputs)) for name, report in REPORTS.items()}
+                written.update({name: f.result() for name, f in futures.items()})
+            finally:
+                lines.unpersist()
             counted = {name: pool.submit(df.count) for name, df in written.items()}
             counts = [(name, counted[name].result()) for name in (*STAGED, *REPORTS)]
         store.commit(run_id)

@@ -7,8 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pricewise.operators import staging
+from pricewise.operators.common import by_order
 from pricewise.plans import jobs
-from pricewise.plans.refresh import REPORTS, STAGED, run_refresh
+from pricewise.plans.refresh import REPORT_COLUMNS, REPORTS, STAGED, run_refresh
 from pricewise.plans.tables import RunStore
 from pricewise.sources import MissingColumnsError, conform, read_inputs, read_one
 
@@ -141,6 +143,19 @@ def test_orders_are_counted_in_as_many_tasks_as_the_session_asks_for(spark, smal
     assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0], dealt
 
 
+@pytest.mark.parametrize("name", [n for n in REPORTS if n != "competitor_benchmark"])
+def test_reports_share_one_shuffle_by_order(spark, small_source, name):
+    inputs = read_inputs(spark, small_source)
+    lines = by_order(staging.master_from_inputs(inputs).select(*REPORT_COLUMNS)).persist()
+    try:
+        report = REPORTS[name](lines, inputs)
+        assert sorted(map(tuple, report.collect())) == sorted(map(tuple, getattr(jobs, name)(spark, small_source).collect()))
+        plan = _plan(report).split("Initial Plan")[0].split("InMemoryRelation")[0]
+        assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_id" in line]
+    finally:
+        lines.unpersist()
+
+
 def test_command_line_lists_every_job():
     from pricewise.__main__ import report_names
 
